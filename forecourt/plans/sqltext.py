@@ -35,3 +35,42 @@ CALLS_CTE = (
     "lower(regexp_replace(regexp_replace(ProcName, '^\\s+|\\s+$', '', 'g'), '^(?i)dbo\\.', '')) AS proc "
     "FROM proc_calls)"
 )
+
+NINE = ("InventoryFlatID, VIN, ModelName, PackageName, ColorCode, InvoicePrice, MSRP, Sold, "
+        "DateReceived")
+
+_KIND = "upper(regexp_replace(ChangeType, '^\\s+|\\s+$', '', 'g'))"
+
+# Valid changes, one row per ChangeID, with the change type normalised.
+VALID_CHANGES_CTE = (
+    "valid AS (SELECT DISTINCT ON (ChangeID) ChangeID, InventoryFlatID, "
+    f"{_KIND} AS ChangeType, ModelName, PackageName, ColorCode, InvoicePrice, MSRP, Sold, "
+    "ChangedAt, LoadedAt FROM inventory_changes WHERE InventoryFlatID IS NOT NULL "
+    f"AND {_KIND} IN ('I', 'U', 'D') "
+    f"AND NOT ({_KIND} IN ('I', 'U') AND coalesce(length(ModelName), 0) > 50))"
+)
+
+# Malformed changes, one row per ChangeID, with the first failing reason.
+QUARANTINE_CTE = (
+    "quarantine AS (SELECT DISTINCT ON (ChangeID) ChangeID, CASE "
+    "WHEN InventoryFlatID IS NULL THEN 'missing_id' "
+    f"WHEN {_KIND} IS NULL OR {_KIND} NOT IN ('I', 'U', 'D') THEN 'bad_type' "
+    f"WHEN {_KIND} IN ('I', 'U') AND length(ModelName) > 50 THEN 'model_too_long' END AS reason "
+    "FROM inventory_changes)"
+)
+
+
+def merged_sql(change_filter: str = "TRUE") -> str:
+    """The vehicle table after the valid changes passing ``change_filter``."""
+    image = ["ModelName", "PackageName", "ColorCode", "InvoicePrice", "MSRP", "Sold"]
+    picks = ", ".join(
+        f"CASE WHEN w.InventoryFlatID IS NOT NULL THEN w.{c} ELSE b.{c} END AS {c}" for c in image)
+    return (
+        f"WITH {VALID_CHANGES_CTE}, w AS (SELECT * FROM (SELECT *, row_number() OVER ("
+        "PARTITION BY InventoryFlatID ORDER BY ChangedAt DESC, ChangeID DESC) AS rn FROM valid "
+        f"WHERE {change_filter}) r WHERE rn = 1) "
+        "SELECT coalesce(b.InventoryFlatID, w.InventoryFlatID) AS InventoryFlatID, b.VIN, "
+        f"{picks}, b.DateReceived FROM inventory_flat b FULL OUTER JOIN w "
+        "ON b.InventoryFlatID = w.InventoryFlatID "
+        "WHERE w.InventoryFlatID IS NULL OR w.ChangeType <> 'D'"
+    )

@@ -90,6 +90,29 @@ class SnapshotStore:
         fs.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(meta))
         return Snapshot(table, version, path, source)
 
+    def register_external(self, table: str, location: str, schema: T.StructType,
+                          source: str) -> Snapshot:
+        """Commit an existing, read-only dataset as the next version of ``table``.
+
+        Nothing is copied: the version's manifest points at ``location``.
+        """
+        return self.write_manifest_only(table, source, {"location": location,
+                                                        "schema": schema.json()})
+
+    def write_manifest_only(self, table: str, source: str, fields: dict) -> Snapshot:
+        """Commit a version that holds only a manifest (a pointer or a marker)."""
+        vs = fs.list_dirs(self.spark, self._table_dir(table))
+        taken = [int(n[1:]) for n in vs if n.startswith("v") and n[1:].isdigit()]
+        version = (max(taken) + 1) if taken else 0
+        path = f"{self._table_dir(table)}/v{version:06d}"
+        meta = {"table": table, "version": version, "source": source, "written_at": time.time()}
+        meta.update(fields)
+        fs.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(meta))
+        return Snapshot(table, version, path, source)
+
+    def meta(self, snap: Snapshot) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{snap.path}/{MANIFEST}"))
+
     def read(self, table: str, version: int | None = None,
              schema: T.StructType | None = None) -> DataFrame:
         snap = self.latest(table) if version is None else self.snapshot(table, version)
@@ -98,7 +121,7 @@ class SnapshotStore:
         return self.read_snapshot(snap, schema)
 
     def read_snapshot(self, snap: Snapshot, schema: T.StructType | None = None) -> DataFrame:
+        meta = json.loads(fs.read_text(self.spark, f"{snap.path}/{MANIFEST}"))
         if schema is None:
-            meta = json.loads(fs.read_text(self.spark, f"{snap.path}/{MANIFEST}"))
             schema = T.StructType.fromJson(json.loads(meta["schema"]))
-        return self.spark.read.schema(schema).parquet(snap.path)
+        return self.spark.read.schema(schema).parquet(meta.get("location", snap.path))
