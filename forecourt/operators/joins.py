@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import predicates as P
 from forecourt.functions.text import bind_text, narrow
+from forecourt.operators.lineage import materialize
 
 # Largest number of rows a dimension may have and still be broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -52,11 +53,14 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                salt_column: str | None = None, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a large table to a table with one row per key.
+    """Join a large table to a computed table with one row per key.
 
-    Broadcasts ``small`` when it fits; otherwise salts the join so one hot key
-    of ``big`` cannot land in a single task.
+    ``small`` is materialised once, so its size check and the join read the
+    same rows without computing them twice. It is broadcast when it fits;
+    otherwise the join is salted so one hot key of ``big`` cannot land in a
+    single task.
     """
+    small = materialize(small)
     if fits_broadcast(small, max_rows):
         return big.join(F.broadcast(small), on, how)
     return salted_join(big, small, on, how, salt_column)

@@ -13,17 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold_lcase_rtrim, has_non_ascii, is_too_long
 from forecourt.operators.joins import bounded_broadcast
-from forecourt.session import shared_dir
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used where one small intermediate feeds several consumers, so the source
-    is scanned once and a lost executor does not force a rescan.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from forecourt.operators.lineage import materialize
 
 
 def profile_skew(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold_lcase_rtrim, like_to_regex, narrow
 from forecourt.operators.joins import join_small
+from forecourt.operators.lineage import materialize
 
 # Lookup shapes that compare a key derived from the stored model with a key
 # derived from the argument: (model key, argument key).
@@ -61,18 +62,25 @@ def model_counts(vehicles: DataFrame) -> DataFrame:
     return vehicles.groupBy("ModelName").agg(F.count(F.lit(1)).alias("n"))
 
 
+def shared_model_counts(vehicles: DataFrame) -> DataFrame:
+    """``model_counts`` materialised once for the several answers built on it."""
+    return materialize(model_counts(vehicles))
+
+
 def shape_counts(counts: DataFrame, shapes: list[str] | None = None) -> DataFrame:
-    """(shape, key, n): rows each equality shape finds for each model key."""
+    """(shape, key, n): rows each equality shape finds for each model key.
+
+    Every model row is expanded into one (shape, key) pair per shape in a
+    single projection, then summed per pair.
+    """
     shapes = shapes or list(EQUALITY_SHAPES)
-    parts = []
-    for name in shapes:
-        model_key, _ = EQUALITY_SHAPES[name]
-        parts.append(counts.where(F.col("ModelName").isNotNull())
-                     .select(F.lit(name).alias("shape"), model_key(F.col("ModelName")).alias("key"), "n"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("shape", "key").agg(F.sum("n").alias("n"))
+    m = F.col("ModelName")
+    pairs = F.array(*[F.struct(F.lit(name).alias("shape"), EQUALITY_SHAPES[name][0](m).alias("key"))
+                      for name in shapes])
+    return (counts.where(m.isNotNull())
+            .select(F.explode(pairs).alias("_p"), "n")
+            .groupBy(F.col("_p.shape").alias("shape"), F.col("_p.key").alias("key"))
+            .agg(F.sum("n").alias("n")))
 
 
 def _literal_runs(pattern: Column) -> Column:
@@ -127,19 +135,20 @@ def like_counts(patterns: DataFrame, counts: DataFrame) -> DataFrame:
     return literal_hits.unionByName(exact_len).unionByName(at_least)
 
 
-def shape_answers(arguments: DataFrame, vehicles: DataFrame, shapes: list[str]) -> DataFrame:
-    """(model_arg, shape, n_rows) for every argument and every listed shape."""
-    counts = model_counts(vehicles)
+def shape_answers(arguments: DataFrame, counts: DataFrame, shapes: list[str]) -> DataFrame:
+    """(model_arg, shape, n_rows) for every argument and every listed shape.
+
+    ``counts`` holds rows per stored model, as ``model_counts`` gives.
+    """
     eq = [s for s in shapes if s in EQUALITY_SHAPES]
     out = None
     if eq:
         sc = shape_counts(counts, eq)
-        keyed = None
-        for name in eq:
-            _, arg_key = EQUALITY_SHAPES[name]
-            part = arguments.select("model_arg", F.lit(name).alias("shape"),
-                                    arg_key(F.col("model_arg")).alias("key"))
-            keyed = part if keyed is None else keyed.unionByName(part)
+        a = F.col("model_arg")
+        pairs = F.array(*[F.struct(F.lit(name).alias("shape"), EQUALITY_SHAPES[name][1](a).alias("key"))
+                          for name in eq])
+        keyed = (arguments.select("model_arg", F.explode(pairs).alias("_p"))
+                 .select("model_arg", "_p.shape", "_p.key"))
         out = (keyed.join(sc, ["shape", "key"], "left")
                .select("model_arg", "shape", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_rows")))
     if LIKE_SHAPE in shapes:
@@ -153,7 +162,8 @@ def shape_answers(arguments: DataFrame, vehicles: DataFrame, shapes: list[str])
 
 def variant_disagreements(arguments: DataFrame, vehicles: DataFrame, variants: list[str]) -> DataFrame:
     """Arguments and lookup variants whose row count differs from plain equality."""
-    answers = shape_answers(arguments, vehicles, sorted(set(variants) | {"filter_equals"}))
+    counts = shared_model_counts(vehicles)
+    answers = shape_answers(arguments, counts, sorted(set(variants) | {"filter_equals"}))
     base = answers.where(F.col("shape") == "filter_equals").select("model_arg", F.col("n_rows").alias("n_equals"))
     other = answers.where(F.col("shape").isin(*variants)).select(
         "model_arg", F.col("shape").alias("variant"), "n_rows")
@@ -175,9 +185,10 @@ def call_rows_returned(calls: DataFrame, vehicles: DataFrame) -> DataFrame:
                      narrow(F.col("ModelArg"), 50).alias("model_arg"), "IdArg", "SoldArg")
 
     model_shapes = sorted(set(EQUALITY_SHAPES) | {LIKE_SHAPE})
+    all_counts = shared_model_counts(vehicles)
     args = (c.where(F.col("shape").isin(*model_shapes) & F.col("model_arg").isNotNull())
             .select("model_arg").distinct())
-    model_answers = (shape_answers(args, vehicles, model_shapes)
+    model_answers = (shape_answers(args, all_counts, model_shapes)
                      .select("shape", F.col("model_arg").alias("key"), "n_rows"))
 
     ids = vehicles.select(F.col("InventoryFlatID").alias("_vid"), "ModelName")
@@ -188,7 +199,7 @@ def call_rows_returned(calls: DataFrame, vehicles: DataFrame) -> DataFrame:
               .otherwise(F.col("IdArg")))
     found = (wanted.withColumn("_target", target).where(F.col("_target").isNotNull())
              .join(ids, F.col("_target") == F.col("_vid"), "inner"))
-    counts = model_counts(vehicles).where(F.col("ModelName").isNotNull())
+    counts = all_counts.where(F.col("ModelName").isNotNull())
     id_answers = (found.join(counts, "ModelName", "left")
                   .select("shape", F.col("IdArg").cast("string").alias("key"),
                           F.when(F.col("shape") == "self_join", F.coalesce(F.col("n"), F.lit(0)))
@@ -210,8 +221,9 @@ def call_rows_returned(calls: DataFrame, vehicles: DataFrame) -> DataFrame:
     keyed = c.withColumn("key", key)
     joined = join_small(keyed, answers, ["shape", "key"], "left", salt_column="CallID")
 
-    total = vehicles.select(F.count(F.lit(1))).scalar()
-    with_model = vehicles.select(F.count("ModelName")).scalar()
+    total = all_counts.select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    with_model = (all_counts.where(F.col("ModelName").isNotNull())
+                  .select(F.coalesce(F.sum("n"), F.lit(0))).scalar())
     rows = (F.when(F.col("shape").isNull(), F.lit(None).cast("bigint"))
             .when((F.col("shape") == "filter_optional_or") & F.col("model_arg").isNull(), total)
             .when((F.col("shape") == "filter_optional_isnull") & F.col("model_arg").isNull(), with_model)

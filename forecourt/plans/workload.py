@@ -139,3 +139,14 @@ PROC_CALL_BATCH_SQL = (
     "SELECT CallID, proc, CASE "
     + " ".join(f"WHEN proc = '{p}' THEN {q}" for p, q in _PROC_SQL.items())
     + " ELSE NULL END::BIGINT AS rows_returned FROM c")
+
+
+def choose_copy_keys(spark: SparkSession, data_dir: str, build_weight: float = 1.0) -> DataFrame:
+    """Read copies worth building for the logged workload, chosen step by step."""
+    from forecourt.operators import advisor
+    vehicles = read_inventory(spark, data_dir)
+    calls = calls_with_proc(read_calls(spark, data_dir))
+    n_rows = vehicles.count()
+    shapes = advisor.shape_workload(workload.call_rows_returned(calls, vehicles), n_rows)
+    steps = advisor.choose(shapes, n_rows, build_weight)
+    return spark.createDataFrame(steps, advisor.RESULT_SCHEMA)

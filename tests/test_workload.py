@@ -64,3 +64,17 @@ def test_like_counts_match_brute_force(spark):
     for p in patterns:
         want = sum(1 for m in models + ["RAV4"] if like(m, p))
         assert got.get(p, 0) == want, p
+
+
+def test_copy_choice_only_improves(spark, sf01):
+    steps = plans.choose_copy_keys(spark, sf01).orderBy("step").collect()
+    assert steps[0]["action"] == "start"
+    costs = [s["rows_read"] for s in steps]
+    assert all(b < a for a, b in zip(costs, costs[1:]))
+    chosen = [s["copy"] for s in steps if s["action"] == "add"]
+    assert "by_model" in chosen or "by_model_color" in chosen
+
+
+def test_copy_choice_respects_build_cost(spark, sf01):
+    steps = plans.choose_copy_keys(spark, sf01, build_weight=1e9).collect()
+    assert [s["action"] for s in steps] == ["start"]
