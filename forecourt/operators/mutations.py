@@ -64,11 +64,12 @@ def classify_changes(changes: DataFrame) -> DataFrame:
 def valid_changes(changes: DataFrame) -> DataFrame:
     """One row per distinct ChangeID among valid changes.
 
-    Redelivered copies are identical, so keeping any one is exact; dropping
-    them is a partially-aggregated shuffle on ChangeID.
+    Rows sharing a ChangeID are identical redelivered copies, so a distinct
+    over whole rows keeps exactly one per ChangeID, as a hash aggregation
+    (a first-value pick per key would fall back to sort-based aggregation).
     """
     c = classify_changes(changes)
-    return c.where(F.col("_problem").isNull()).drop("_problem").dropDuplicates(["ChangeID"])
+    return c.where(F.col("_problem").isNull()).drop("_problem").distinct()
 
 
 def quarantined_changes(changes: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def quarantined_changes(changes: DataFrame) -> DataFrame:
     c = classify_changes(changes)
     return (c.where(F.col("_problem").isNotNull())
             .select("ChangeID", F.col("_problem").alias("reason"))
-            .dropDuplicates(["ChangeID"]))
+            .distinct())
 
 
 def winning_changes(valid: DataFrame) -> DataFrame:

@@ -73,9 +73,13 @@ def ingest_inventory_changes(raw: DataFrame, store: SnapshotStore,
 
 
 def calls_with_proc(raw: DataFrame) -> DataFrame:
-    """One row per CallID with the normalised procedure name and whether it is known."""
+    """One row per CallID with the normalised procedure name and whether it is known.
+
+    Lines sharing a CallID are identical copies, so a distinct over whole
+    rows keeps one per CallID with a hash aggregation.
+    """
     proc = normalise_proc("ProcName")
-    return (raw.dropDuplicates(["CallID"])
+    return (raw.distinct()
             .select("CallID", proc.alias("proc"), is_known_proc(proc).alias("known"),
                     "ModelArg", "IdArg", "SoldArg", "CalledAt", "DurationMs", "LogicalReads"))
 

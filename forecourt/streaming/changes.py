@@ -90,7 +90,7 @@ class ChangeFeedTable:
         parts = read_batches(self.spark, self.quarantine_dir, QUARANTINE_SCHEMA)
         if parts is None:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
-        return parts.select("ChangeID", "reason").dropDuplicates(["ChangeID"])
+        return parts.select("ChangeID", "reason").distinct()
 
     def view(self, name: str, schema: T.StructType) -> DataFrame:
         latest = read_latest_batch(self.spark, f"{self.work_dir}/{name}", schema)
