@@ -87,52 +87,62 @@ def _literal_runs(pattern: Column) -> Column:
     return F.filter(F.split(pattern, "[%_]", -1), lambda s: F.length(s) > 0)
 
 
+def _substring_keys(m: Column, size: int) -> Column:
+    """Keys 's:<text>' for every substring of ``m`` with ``size`` characters."""
+    n = F.length(m)
+    subs = F.transform(F.sequence(F.lit(1), n - size + 1),
+                       lambda p: F.concat(F.lit("s:"), F.substring(m, p, F.lit(size))))
+    return F.when(n >= size, subs).otherwise(F.array().cast("array<string>"))
+
+
+def model_match_keys(m: Column) -> Column:
+    """Every key under which a model can be found by a LIKE pattern.
+
+    's:' keys are its distinct substrings of one to ``ANCHOR_CHARS``
+    characters; 'ge:k' says it has at least k characters and 'eq:k' exactly
+    k. Built per row, with no shuffle.
+    """
+    n = F.length(m)
+    at_least = F.transform(F.sequence(F.lit(0), n), lambda k: F.concat(F.lit("ge:"), k.cast("string")))
+    exactly = F.array(F.concat(F.lit("eq:"), n.cast("string")))
+    parts = [_substring_keys(m, k) for k in range(1, ANCHOR_CHARS + 1)] + [at_least, exactly]
+    return F.array_distinct(F.concat(*parts))
+
+
+def pattern_key(p: Column) -> Column:
+    """The one key a LIKE pattern looks its candidate models up by.
+
+    A pattern with literal characters uses the first characters of its
+    longest literal run (every match contains them); a pattern of wildcards
+    only matches by length: at least its '_' count with a '%', exactly it
+    without.
+    """
+    runs = _literal_runs(p)
+    longest = F.aggregate(runs, F.lit(""),
+                          lambda acc, s: F.when(F.length(s) > F.length(acc), s).otherwise(acc))
+    anchor = F.substring(longest, 1, ANCHOR_CHARS)
+    n_underscores = F.length(F.regexp_replace(p, "[^_]", "")).cast("string")
+    return (F.when(F.length(anchor) > 0, F.concat(F.lit("s:"), anchor))
+            .when(p.contains("%"), F.concat(F.lit("ge:"), n_underscores))
+            .otherwise(F.concat(F.lit("eq:"), n_underscores)))
+
+
 def like_counts(patterns: DataFrame, counts: DataFrame) -> DataFrame:
     """(pattern, n): rows whose model matches each LIKE pattern (no escape).
 
-    Patterns holding a literal character are matched through an anchor: the
-    first characters of their longest literal run. Every model is indexed by
-    its distinct substrings of one to ``ANCHOR_CHARS`` characters, so an
-    equi-join on the anchor yields only models that contain it; the full
-    pattern is then checked on those candidates. Patterns of wildcards only
-    match by length and are answered from per-length counts. No pattern is
-    ever paired with every model.
+    Each pattern is looked up under one key (see ``pattern_key``) in an index
+    of the keys every model can be found by (``model_match_keys``); the
+    equi-join yields only candidate models, and the full pattern is then
+    checked on those. No pattern is ever paired with every model unless it
+    matches every model.
     """
-    pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
-    runs = _literal_runs(F.col("pattern"))
-    longest = F.aggregate(runs, F.lit(""), lambda acc, s: F.when(F.length(s) > F.length(acc), s).otherwise(acc))
-    anchored = pats.withColumn("_anchor", F.substring(longest, 1, ANCHOR_CHARS))
-    with_literal = anchored.where(F.length("_anchor") > 0)
-    wild_only = anchored.where(F.length("_anchor") == 0)
-
-    models = counts.where(F.col("ModelName").isNotNull())
-    length = F.length("ModelName")
-    starts = F.sequence(F.lit(1), F.greatest(length, F.lit(1)))
-    index = (models.select("ModelName", "n", F.explode(starts).alias("_pos"))
-             .select("ModelName", "n", F.explode(F.sequence(F.lit(1), F.lit(ANCHOR_CHARS))).alias("_len"),
-                     "_pos")
-             .where(F.col("_pos") + F.col("_len") - 1 <= length)
-             .select("ModelName", "n", F.substring("ModelName", F.col("_pos"), F.col("_len")).alias("_anchor"))
-             .distinct())
-    candidates = with_literal.join(index, "_anchor", "inner")
-    literal_hits = (candidates.where(F.rlike(F.col("ModelName"), like_to_regex(F.col("pattern"))))
-                    .groupBy("pattern").agg(F.sum("n").alias("n")))
-
-    by_length = models.groupBy(length.alias("_len")).agg(F.sum("n").alias("_n"))
-    n_underscores = F.length(F.regexp_replace("pattern", "[^_]", ""))
-    has_percent = F.col("pattern").contains("%")
-    wild = wild_only.select("pattern", n_underscores.alias("_k"), has_percent.alias("_open"))
-    exact_len = (wild.where(~F.col("_open"))
-                 .join(by_length, F.col("_k") == F.col("_len"), "inner")
-                 .select("pattern", F.col("_n").alias("n")))
-    # For an open pattern, every length from k up to the longest model counts.
-    max_len = models.select(F.max(length)).scalar()
-    open_lengths = (wild.where(F.col("_open"))
-                    .select("pattern", F.explode(F.sequence(F.col("_k"), F.greatest(F.col("_k"), max_len)))
-                            .alias("_len")))
-    at_least = (open_lengths.join(by_length, "_len", "inner")
-                .groupBy("pattern").agg(F.sum("_n").alias("n")))
-    return literal_hits.unionByName(exact_len).unionByName(at_least)
+    pats = (patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
+            .withColumn("_key", pattern_key(F.col("pattern"))))
+    index = (counts.where(F.col("ModelName").isNotNull())
+             .select("ModelName", "n", F.explode(model_match_keys(F.col("ModelName"))).alias("_key")))
+    return (pats.join(index, "_key", "inner")
+            .where(F.rlike(F.col("ModelName"), like_to_regex(F.col("pattern"))))
+            .groupBy("pattern").agg(F.sum("n").alias("n")))
 
 
 def shape_answers(arguments: DataFrame, counts: DataFrame, shapes: list[str]) -> DataFrame:
