@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.tables import INVENTORY_COLUMNS, NAME_LIMIT
+from forecourt.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
+from forecourt.operators.lineage import materialize
+from forecourt.sources.tables import INVENTORY_COLUMNS, INVENTORY_SCHEMA, NAME_LIMIT
 
 ID = "InventoryFlatID"
 # Columns a change after-image carries into the vehicle table.
@@ -93,27 +95,89 @@ def winning_changes(valid: DataFrame) -> DataFrame:
             .select(ID, "_w.*"))
 
 
-def apply_winners(base: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_winners(base: DataFrame, winners: DataFrame,
+                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Upsert winning changes into the vehicle table.
 
-    A full outer join on the unique id (no key repeats on either side, so no
-    skew): a D winner removes the vehicle, an I or U winner replaces the
-    after-image columns and keeps VIN and DateReceived of the stored row.
+    A D winner removes the vehicle; an I or U winner replaces the after-image
+    columns and keeps VIN and DateReceived of the stored row (NULL for a
+    vehicle the table does not hold). The winners are materialised once;
+    when they fit a broadcast, the wide base table is never shuffled: it is
+    scanned once joined to the broadcast winners, and once more, ids only, to
+    find which winners are new. Otherwise one full outer join on the unique
+    id does the work (no key repeats on either side, so no skew).
     """
-    b = base.alias("b")
-    w = winners.alias("w")
-    joined = b.join(w, F.col(f"b.{ID}") == F.col(f"w.{ID}"), "full_outer")
-    has_winner = F.col(f"w.{ID}").isNotNull()
-    keep = (~has_winner) | (F.col("w.ChangeType") != F.lit("D"))
+    winners = materialize(winners)
+    if fits_broadcast(winners, max_broadcast_rows):
+        return _apply_broadcast(base, winners)
+    return _apply_shuffled(base, winners)
+
+
+def _image(has_winner: Column, base_prefix: str, winner_prefix: str) -> list[Column]:
     out = []
     for c in INVENTORY_COLUMNS:
         if c == ID:
-            out.append(F.coalesce(F.col(f"b.{ID}"), F.col(f"w.{ID}")).alias(ID))
+            out.append(F.coalesce(F.col(f"{base_prefix}.{ID}"), F.col(f"{winner_prefix}.{ID}")).alias(ID))
         elif c in IMAGE_COLUMNS:
-            out.append(F.when(has_winner, F.col(f"w.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
+            out.append(F.when(has_winner, F.col(f"{winner_prefix}.{c}"))
+                       .otherwise(F.col(f"{base_prefix}.{c}")).alias(c))
         else:
-            out.append(F.col(f"b.{c}").alias(c))
-    return joined.where(keep).select(*out)
+            out.append(F.col(f"{base_prefix}.{c}").alias(c))
+    return out
+
+
+def _apply_shuffled(base: DataFrame, winners: DataFrame) -> DataFrame:
+    joined = base.alias("b").join(winners.alias("w"), F.col(f"b.{ID}") == F.col(f"w.{ID}"), "full_outer")
+    has_winner = F.col(f"w.{ID}").isNotNull()
+    keep = (~has_winner) | (F.col("w.ChangeType") != F.lit("D"))
+    return joined.where(keep).select(*_image(has_winner, "b", "w"))
+
+
+def _held_ids(base: DataFrame, winners: DataFrame) -> DataFrame:
+    """Ids of winners the base table holds: a broadcast semi-join, ids only."""
+    return base.select(ID).join(F.broadcast(winners.select(ID)), ID, "left_semi")
+
+
+def _apply_broadcast(base: DataFrame, winners: DataFrame) -> DataFrame:
+    joined = base.alias("b").join(F.broadcast(winners).alias("w"),
+                                  F.col(f"b.{ID}") == F.col(f"w.{ID}"), "left")
+    has_winner = F.col(f"w.{ID}").isNotNull()
+    keep = (~has_winner) | (F.col("w.ChangeType") != F.lit("D"))
+    kept = joined.where(keep).select(*_image(has_winner, "b", "w"))
+    new = (winners.join(_held_ids(base, winners), ID, "left_anti")
+           .where(F.col("ChangeType") != F.lit("D")))
+    inserted = new.select(*[F.col(c) if c == ID or c in IMAGE_COLUMNS
+                            else F.lit(None).cast(INVENTORY_SCHEMA[c].dataType).alias(c)
+                            for c in INVENTORY_COLUMNS])
+    return kept.unionByName(inserted)
+
+
+def diff_against_winners(base: DataFrame, winners: DataFrame,
+                         max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Vehicles that applying ``winners`` to ``base`` adds, removes or changes.
+
+    Only vehicles with a winning change can differ, so the diff needs the
+    base rows of those vehicles alone: with broadcastable winners the base is
+    scanned without a shuffle. A vehicle whose winner restates its stored
+    values is not changed.
+    """
+    winners = materialize(winners)
+    image_same = F.lit(True)
+    for c in IMAGE_COLUMNS:
+        image_same = image_same & F.col(f"b.{c}").eqNullSafe(F.col(f"w.{c}"))
+    status = (F.when(F.col("w.ChangeType") == F.lit("D"), F.lit("removed"))
+              .when(~image_same, F.lit("changed")))
+    if fits_broadcast(winners, max_broadcast_rows):
+        held = base.alias("b").join(F.broadcast(winners).alias("w"),
+                                    F.col(f"b.{ID}") == F.col(f"w.{ID}"), "inner")
+        new = winners.join(_held_ids(base, winners), ID, "left_anti")
+    else:
+        held = base.alias("b").join(winners.alias("w"), F.col(f"b.{ID}") == F.col(f"w.{ID}"), "inner")
+        new = winners.join(base.select(ID), ID, "left_anti")
+    changed = (held.select(F.col(f"b.{ID}").alias(ID), status.alias("change"))
+               .where(F.col("change").isNotNull()))
+    added = new.where(F.col("ChangeType") != F.lit("D")).select(ID, F.lit("added").alias("change"))
+    return changed.unionByName(added)
 
 
 def merge_changes(base: DataFrame, changes: DataFrame, as_of=None) -> DataFrame:

@@ -101,10 +101,14 @@ INVENTORY_AS_OF_SQL = merged_sql("ChangedAt <= TIMESTAMPTZ '2025-04-01 00:00:00+
 
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles added, removed or changed by merging the change feed."""
+    """Vehicles added, removed or changed by merging the change feed.
+
+    Only vehicles with a winning change can differ, so the diff is taken
+    against the winners instead of joining two full snapshots.
+    """
     before = read_inventory(spark, data_dir)
-    after = mutations.merge_changes(before, read_changes(spark, data_dir))
-    return mutations.diff_snapshots(before, after)
+    winners = mutations.winning_changes(mutations.valid_changes(read_changes(spark, data_dir)))
+    return mutations.diff_against_winners(before, winners)
 
 
 DIFF_SNAPSHOTS_SQL = (

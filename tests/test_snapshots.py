@@ -138,3 +138,26 @@ def test_composite_copy_prunes_folders(spark, sf01):
     plan = copies.copy_composite(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
     assert "dynamicpruning" in plan.lower()
+
+
+def test_merge_paths_agree(spark, sf01, duck):
+    from forecourt.operators import mutations as ops
+    from forecourt.sources.tables import read_changes
+    base = read_inventory(spark, sf01)
+    winners = ops.winning_changes(ops.valid_changes(read_changes(spark, sf01)))
+    assert_same(ops.apply_winners(base, winners, max_broadcast_rows=0), duck,
+                mutations.MERGE_INVENTORY_CHANGES_SQL)
+    assert_same(ops.apply_winners(base, winners), duck, mutations.MERGE_INVENTORY_CHANGES_SQL)
+    plan = ops.apply_winners(base, winners)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_diff_paths_agree(spark, sf01, duck):
+    from forecourt.operators import mutations as ops
+    from forecourt.sources.tables import read_changes
+    base = read_inventory(spark, sf01)
+    winners = ops.winning_changes(ops.valid_changes(read_changes(spark, sf01)))
+    full = ops.diff_snapshots(base, ops.apply_winners(base, winners))
+    assert_same(full, duck, mutations.DIFF_SNAPSHOTS_SQL)
+    assert_same(ops.diff_against_winners(base, winners, max_broadcast_rows=0), duck,
+                mutations.DIFF_SNAPSHOTS_SQL)
