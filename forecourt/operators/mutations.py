@@ -6,6 +6,8 @@ read after the mutation, and the caller writes it as a new snapshot.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -187,10 +189,16 @@ def merge_changes(base: DataFrame, changes: DataFrame, as_of=None) -> DataFrame:
     """
     valid = valid_changes(changes)
     if as_of is not None:
-        valid = valid.where(F.col("ChangedAt") <= F.lit(as_of).cast("timestamp"))
+        valid = valid.where(F.col("ChangedAt") <= F.lit(utc_instant(as_of)))
     return apply_winners(base, winning_changes(valid))
 
 
+def utc_instant(value) -> dt.datetime:
+    """An instant from a datetime or ISO text; values without a zone are UTC."""
+    moment = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    return moment if moment.tzinfo is not None else moment.replace(tzinfo=dt.timezone.utc)
+
+
 def diff_snapshots(before: DataFrame, after: DataFrame, key: str = ID) -> DataFrame:
     """Vehicles added, removed or changed between two snapshots.
 

@@ -19,7 +19,7 @@ from forecourt.operators.mutations import (IMAGE_COLUMNS, apply_winners, classif
                                            winning_changes)
 from forecourt.sources.tables import CHANGES_SCHEMA
 from forecourt.streaming.feeds import (committed_batches, read_batches, read_latest_batch,
-                                       run_until_caught_up, write_batch)
+                                       run_until_caught_up, utc_day, write_batch)
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("ChangeID", T.LongType()),
@@ -125,7 +125,7 @@ def late_arrivals_by_day(changes_stream: DataFrame, threshold_seconds: float = 3
     """Per UTC event day: distinct changes, those later than the threshold, largest delay."""
     delay = (F.unix_micros(F.col("LoadedAt")) - F.unix_micros(F.col("ChangedAt"))) / F.lit(1e6)
     return (changes_stream.dropDuplicates(["ChangeID"])
-            .select(F.to_date(F.col("ChangedAt")).alias("day"), delay.alias("_delay"))
+            .select(utc_day("ChangedAt").alias("day"), delay.alias("_delay"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_changes"),
                  F.count_if(F.col("_delay") > F.lit(threshold_seconds)).alias("n_late"),

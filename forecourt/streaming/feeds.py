@@ -99,7 +99,13 @@ def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def hour_start(c: str) -> F.Column:
-    return F.date_trunc("hour", F.col(c))
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(c)) / F.lit(3600)) * F.lit(3600))
+
+
+def utc_day(c: str) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / F.lit(86400)).cast("int"))
 
 
 BatchFn = Callable[[DataFrame, int], None]

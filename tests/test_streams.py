@@ -88,3 +88,15 @@ def test_call_counts_survive_restarts(spark, sf01, duck):
         result = complete_aggregate(call_streams.calls_per_hour(read_stream(spark, feed, "proc_calls")),
                                     work, call_streams.CALLS_PER_HOUR_SCHEMA, "calls_per_hour")
     assert_same(result, duck, streams.STREAM_CALLS_PER_HOUR_SQL)
+
+
+def test_utc_results_do_not_depend_on_session_time_zone(spark, sf01, duck):
+    from forecourt.plans import mutations
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(streams.late_changes_by_day(spark, sf01), duck, streams.LATE_CHANGES_BY_DAY_SQL)
+        assert_same(streams.stream_calls_per_hour(spark, sf01), duck, streams.STREAM_CALLS_PER_HOUR_SQL)
+        assert_same(mutations.inventory_as_of(spark, sf01), duck, mutations.INVENTORY_AS_OF_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
