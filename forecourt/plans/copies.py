@@ -10,7 +10,7 @@ from forecourt.functions.text import bind_text
 from forecourt.operators import aggregates, layouts, mutations
 from forecourt.operators.filters import PRICE_COLUMNS
 from forecourt.operators.joins import bounded_broadcast
-from forecourt.plans.lookups import FILTER_EQUALS_SQL, JOIN_MODEL_COLOR_SQL
+from forecourt.plans.lookups import FILTER_EQUALS_SQL, FILTER_UPPER_SQL, JOIN_MODEL_COLOR_SQL
 from forecourt.plans.mutations import base_store
 from forecourt.plans.reports import COUNT_SOLD_LITERAL_SQL
 from forecourt.plans.sqltext import SKEWED_CTE
@@ -34,6 +34,26 @@ def copy_by_model(spark: SparkSession, data_dir: str, model: str | None = "RAV4"
 COPY_BY_MODEL_SQL = FILTER_EQUALS_SQL
 
 
+def copy_by_upper_model(spark: SparkSession, data_dir: str, model: str | None = "RAV4") -> DataFrame:
+    """A copy keyed on the upper-cased model, answering the upper-case lookup.
+
+    Comparing ``upper(ModelName)`` defeats any ordering by the stored model;
+    a copy that stores the derived key, ordered by it, turns the lookup back
+    into a pushable equality on a sorted column.
+    """
+    store, base = base_store(spark, data_dir, "copy_by_upper_model")
+    source = store.read_snapshot(base, INVENTORY_SCHEMA).withColumn("ModelNameUpper", F.upper("ModelName"))
+    copy = layouts.write_ordered_copy(store, "by_upper_model", source, ["ModelNameUpper"],
+                                      ["ModelName", "InvoicePrice", "MSRP"], base.snapshot_id)
+    rows = layouts.read_copy(store, copy, base.snapshot_id)
+    m = bind_text(model)
+    wanted = F.lit(False) if m is None else F.col("ModelNameUpper") == F.lit(m)
+    return rows.where(wanted).select(*PRICE_COLUMNS)
+
+
+COPY_BY_UPPER_MODEL_SQL = FILTER_UPPER_SQL
+
+
 def _answer_join_from_split_copy(copy_rows: DataFrame, colors: DataFrame, model: str | None,
                                  color: str | None, split_on_color: bool) -> DataFrame:
     m, c = bind_text(model), bind_text(color)

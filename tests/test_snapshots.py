@@ -31,6 +31,7 @@ CASES = [
     (ingest.ingest_proc_calls, ingest.INGEST_PROC_CALLS_SQL),
     (ingest.ingest_inventory_notes, ingest.INGEST_INVENTORY_NOTES_SQL),
     (copies.copy_by_model, copies.COPY_BY_MODEL_SQL),
+    (copies.copy_by_upper_model, copies.COPY_BY_UPPER_MODEL_SQL),
     (copies.copy_with_join_column, copies.COPY_WITH_JOIN_COLUMN_SQL),
     (copies.copy_composite, copies.COPY_COMPOSITE_SQL),
     (copies.copy_by_flag, copies.COPY_BY_FLAG_SQL),
@@ -161,3 +162,9 @@ def test_diff_paths_agree(spark, sf01, duck):
     assert_same(full, duck, mutations.DIFF_SNAPSHOTS_SQL)
     assert_same(ops.diff_against_winners(base, winners, max_broadcast_rows=0), duck,
                 mutations.DIFF_SNAPSHOTS_SQL)
+
+
+def test_ordered_copy_skips_row_groups(spark, sf01):
+    df = copies.copy_by_upper_model(spark, sf01)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(ModelNameUpper,RAV4)" in plan
