@@ -53,8 +53,10 @@ PROC_SHAPES = {
     "usp_soldbymodel": "count_sold_parameter",
 }
 
-# Longest literal prefix of a pattern's anchor used to find candidate models.
-ANCHOR_CHARS = 3
+# Characters of a pattern's longest literal run used to find candidate
+# models: long enough that candidates are nearly always matches, short enough
+# that each model is indexed under at most about 8 x 50 substrings.
+ANCHOR_CHARS = 8
 
 
 def model_counts(vehicles: DataFrame) -> DataFrame:
