@@ -9,13 +9,15 @@ stop.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.operators import aggregates
+from forecourt.operators.joins import bounded_broadcast
 from forecourt.plans.sqltext import CALLS_CTE, QUARANTINE_CTE, merged_sql
 from forecourt.session import run_dir
 from forecourt.sources.tables import read_colors, read_inventory
 from forecourt.streaming import calls as call_streams
 from forecourt.streaming import changes
+from forecourt.streaming.counts import LiveGroupCounts
 from forecourt.streaming.feeds import complete_aggregate, read_stream
 
 
@@ -40,13 +42,17 @@ STREAM_QUARANTINE_CHANGES_SQL = (
     f"WITH {QUARANTINE_CTE} SELECT ChangeID, reason FROM quarantine WHERE reason IS NOT NULL")
 
 
+def live_counts(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """(ModelName, ColorCode, Sold, n) after streaming the whole change feed."""
+    live = LiveGroupCounts(read_inventory(spark, data_dir), run_dir(spark, job))
+    live.run(read_stream(spark, data_dir, "inventory_changes"))
+    return live.counts()
+
+
 def stream_count_sold_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sold vehicles per model, refreshed after every batch of the change feed."""
-    table = changes.ChangeFeedTable(read_inventory(spark, data_dir),
-                                    run_dir(spark, "stream_count_sold_by_model"))
-    table.add_view("sold_by_model", changes.sold_by_model)
-    table.run(read_stream(spark, data_dir, "inventory_changes"))
-    return table.view("sold_by_model", changes.SOLD_BY_MODEL_SCHEMA)
+    """Sold vehicles per model, kept current by per-batch deltas of the change feed."""
+    counts = live_counts(spark, data_dir, "stream_count_sold_by_model")
+    return sold_by_model_from_counts(counts)
 
 
 STREAM_COUNT_SOLD_BY_MODEL_SQL = (
@@ -54,13 +60,21 @@ STREAM_COUNT_SOLD_BY_MODEL_SQL = (
 
 
 def stream_count_by_model_color(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles per model and colour name, refreshed after every batch of the feed."""
-    colors = read_colors(spark, data_dir)
-    table = changes.ChangeFeedTable(read_inventory(spark, data_dir),
-                                    run_dir(spark, "stream_count_by_model_color"))
-    table.add_view("model_color", lambda t: aggregates.count_by_model_color(t, colors))
-    table.run(read_stream(spark, data_dir, "inventory_changes"))
-    return table.view("model_color", changes.MODEL_COLOR_SCHEMA)
+    """Vehicles per model and colour name, kept current by per-batch deltas."""
+    counts = live_counts(spark, data_dir, "stream_count_by_model_color")
+    return model_color_from_counts(counts, read_colors(spark, data_dir))
+
+
+def sold_by_model_from_counts(counts: DataFrame) -> DataFrame:
+    return (counts.where(F.col("Sold") == F.lit(True)).groupBy("ModelName")
+            .agg(F.sum("n").alias("totals")))
+
+
+def model_color_from_counts(counts: DataFrame, colors: DataFrame) -> DataFrame:
+    """Per model and colour name from per-code counts; a code listed twice counts twice."""
+    dim = bounded_broadcast(colors.select("ColorCode", "ColorName"))
+    return (counts.join(dim, "ColorCode", "inner").groupBy("ModelName", "ColorName")
+            .agg(F.sum("n").alias("totals")))
 
 
 STREAM_COUNT_BY_MODEL_COLOR_SQL = (

@@ -100,3 +100,53 @@ def test_utc_results_do_not_depend_on_session_time_zone(spark, sf01, duck):
         assert_same(mutations.inventory_as_of(spark, sf01), duck, mutations.INVENTORY_AS_OF_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_live_counts_survive_restarts(spark, sf01, duck):
+    from forecourt.streaming.counts import LiveGroupCounts
+    root = tempfile.mkdtemp(prefix="live-")
+    aside, feed, work = (os.path.join(root, n) for n in ("aside", "feed", "work"))
+    for d in (aside, feed):
+        os.makedirs(d)
+    staged = _split_into_files(os.path.join(sf01, "inventory_changes.parquet"), aside,
+                               "inventory_changes", 3)
+    stored = read_inventory(spark, sf01)
+    for upto in (1, 2, 3, 3):
+        _land(staged, feed, "inventory_changes", upto)
+        live = LiveGroupCounts(stored, work)
+        live.run(read_stream(spark, feed, "inventory_changes"))
+    counts = live.counts()
+    assert_same(streams.sold_by_model_from_counts(counts), duck, streams.STREAM_COUNT_SOLD_BY_MODEL_SQL)
+    assert_same(streams.model_color_from_counts(counts, read_colors(spark, sf01)), duck,
+                streams.STREAM_COUNT_BY_MODEL_COLOR_SQL)
+
+
+def test_batch_deltas_by_hand(spark):
+    import datetime as dt
+    from forecourt.sources.tables import INVENTORY_SCHEMA
+    from forecourt.streaming.changes import WINNER_SCHEMA
+    from forecourt.streaming.counts import batch_deltas
+
+    def t(hour):
+        return dt.datetime(2025, 1, 1, hour)
+
+    stored = spark.createDataFrame(
+        [(1, None, "RAV4", None, "C01", None, None, False, None),
+         (2, None, "Camry", None, "C02", None, None, True, None),
+         (3, None, "Esk", None, "C03", None, None, None, None)], INVENTORY_SCHEMA)
+
+    def winners(rows):
+        full = [(i, at, cid, kind, m, None, c, None, None, s) for i, at, cid, kind, m, c, s in rows]
+        return spark.createDataFrame(full, WINNER_SCHEMA)
+
+    first = winners([(1, t(5), 10, "U", "RAV4", "C01", True),    # sold flag moves
+                     (2, t(5), 11, "D", None, None, None),         # deleted
+                     (3, t(5), 12, "U", "Esk", "C03", None),       # same group
+                     (9, t(5), 13, "I", "Vireo", "C04", False)])   # new vehicle
+    got = {(r[0], r[1], r[2]): r[3] for r in batch_deltas(first, None, stored).collect()}
+    assert got == {("RAV4", "C01", False): -1, ("RAV4", "C01", True): 1,
+                   ("Camry", "C02", True): -1, ("Vireo", "C04", False): 1}
+    late = winners([(1, t(4), 20, "U", "Corolla", "C01", False),   # older than applied
+                    (9, t(6), 21, "D", None, None, None)])         # newer delete
+    got = {(r[0], r[1], r[2]): r[3] for r in batch_deltas(late, first, stored).collect()}
+    assert got == {("Vireo", "C04", False): -1}
