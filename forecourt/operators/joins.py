@@ -15,8 +15,10 @@ from forecourt.functions import predicates as P
 from forecourt.functions.text import bind_text, narrow
 from forecourt.operators.lineage import materialize
 
-# Largest number of rows a dimension may have and still be broadcast.
+# Largest number of rows a narrow side (ids, codes, a dimension) may have and
+# still be broadcast; wide rows (full change images) use the smaller limit.
 BROADCAST_ROW_LIMIT = 1_000_000
+WIDE_BROADCAST_ROW_LIMIT = 200_000
 
 
 def single_row(df: DataFrame) -> DataFrame:

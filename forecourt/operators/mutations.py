@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
+from forecourt.operators.joins import WIDE_BROADCAST_ROW_LIMIT, fits_broadcast
 from forecourt.operators.lineage import materialize
 from forecourt.sources.tables import INVENTORY_COLUMNS, INVENTORY_SCHEMA, NAME_LIMIT
 
@@ -98,7 +98,7 @@ def winning_changes(valid: DataFrame) -> DataFrame:
 
 
 def apply_winners(base: DataFrame, winners: DataFrame,
-                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  max_broadcast_rows: int = WIDE_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Upsert winning changes into the vehicle table.
 
     A D winner removes the vehicle; an I or U winner replaces the after-image
@@ -155,7 +155,7 @@ def _apply_broadcast(base: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def diff_against_winners(base: DataFrame, winners: DataFrame,
-                         max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                         max_broadcast_rows: int = WIDE_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Vehicles that applying ``winners`` to ``base`` adds, removes or changes.
 
     Only vehicles with a winning change can differ, so the diff needs the
