@@ -76,3 +76,27 @@ def assert_same(df, con, sql: str) -> None:
     got, want = rows_of(df), duck_rows(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     assert got == want
+
+
+def scan_output_rows(df) -> int:
+    """Run ``df`` and add up the rows its file scans produced."""
+    df.collect()
+    qe = df._jdf.queryExecution()
+    plan = qe.executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.finalPhysicalPlan()
+    total = 0
+    stack = [plan]
+    while stack:
+        node = stack.pop()
+        name = node.nodeName()
+        if name.startswith("Scan parquet") or "FileSourceScan" in node.getClass().getName():
+            total += int(node.metrics().apply("numOutputRows").value())
+        children = node.children()
+        for i in range(children.size()):
+            stack.append(children.apply(i))
+        if name in ("ShuffleQueryStage", "BroadcastQueryStage", "TableCacheQueryStage"):
+            stack.append(node.plan())
+        if hasattr(node, "child") and name in ("ReusedExchange",):
+            stack.append(node.child())
+    return total

@@ -168,3 +168,12 @@ def test_ordered_copy_skips_row_groups(spark, sf01):
     df = copies.copy_by_upper_model(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(ModelNameUpper,RAV4)" in plan
+
+
+def test_better_layouts_read_fewer_rows(spark, sf01):
+    from forecourt.plans import lookups
+    from tests.conftest import scan_output_rows
+    plain = scan_output_rows(lookups.join_model_color(spark, sf01))
+    by_model = scan_output_rows(copies.copy_with_join_column(spark, sf01))
+    by_pair = scan_output_rows(copies.copy_composite(spark, sf01))
+    assert plain > by_model > by_pair > 0
