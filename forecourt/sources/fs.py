@@ -53,13 +53,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process wrote in the same run (never an input)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def file_fingerprint(spark: SparkSession, paths: list[str]) -> list[dict]:
     """Name, size and modification time of each file, to identify a source."""
     out = []

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.operators import aggregates
 from forecourt.operators.mutations import (IMAGE_COLUMNS, apply_winners, classify_changes,
                                            winning_changes)
 from forecourt.sources.tables import CHANGES_SCHEMA
@@ -100,11 +99,6 @@ class ChangeFeedTable:
         return committed_batches(self.spark, self.winners_dir)
 
 
-def sold_by_model(table: DataFrame) -> DataFrame:
-    """Models with at least one sold vehicle, with how many."""
-    return aggregates.count_sold_literal(table)
-
-
 def quarantine_stream(changes_stream: DataFrame, work_dir: str) -> DataFrame:
     """Quarantine malformed changes as they stream in; one row per ChangeID.
 
@@ -139,11 +133,6 @@ LATE_SCHEMA = T.StructType([
     T.StructField("max_delay_s", T.DoubleType()),
 ])
 
-SOLD_BY_MODEL_SCHEMA = T.StructType([
-    T.StructField("ModelName", T.StringType()),
-    T.StructField("totals", T.LongType()),
-])
-
 MODEL_COLOR_SCHEMA = T.StructType([
     T.StructField("ModelName", T.StringType()),
     T.StructField("ColorName", T.StringType()),

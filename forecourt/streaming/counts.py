@@ -20,10 +20,8 @@ from pyspark.sql import types as T
 from forecourt.operators.joins import bounded_broadcast
 from forecourt.operators.lineage import materialize
 from forecourt.operators.mutations import classify_changes, winning_changes
-from forecourt.sources import fs
 from forecourt.streaming.changes import WINNER_SCHEMA
-from forecourt.streaming.feeds import (batch_folder, committed_batches, read_batches,
-                                       run_until_caught_up, write_batch)
+from forecourt.streaming.feeds import read_batches, run_until_caught_up, write_batch, write_once
 
 ID = "InventoryFlatID"
 GROUP = ["ModelName", "ColorCode", "Sold"]
@@ -95,17 +93,13 @@ class LiveGroupCounts:
         self.winners_dir = f"{self.work_dir}/winners"
         self.deltas_dir = f"{self.work_dir}/deltas"
 
-    def _ensure_base_counts(self) -> None:
-        if not fs.exists(self.spark, f"{self.base_dir}/_SUCCESS"):
-            counts = self.stored.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
-            counts.write.mode("overwrite").parquet(self.base_dir)
+    def _base_counts(self) -> str:
+        counts = self.stored.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
+        return write_once(counts, self.base_dir)
 
     def _prior_winners(self, batch_id: int) -> DataFrame | None:
-        earlier = [b for b in committed_batches(self.spark, self.winners_dir) if b < batch_id]
-        if not earlier:
-            return None
-        paths = [batch_folder(self.winners_dir, b) for b in earlier]
-        return winning_changes(self.spark.read.schema(WINNER_SCHEMA).parquet(*paths))
+        earlier = read_batches(self.spark, self.winners_dir, WINNER_SCHEMA, before=batch_id)
+        return None if earlier is None else winning_changes(earlier)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         valid = classify_changes(batch).where(F.col("_problem").isNull()).drop("_problem")
@@ -116,14 +110,13 @@ class LiveGroupCounts:
 
     def run(self, changes_stream: DataFrame) -> None:
         """Consume every change available now, batch by batch, then stop."""
-        self._ensure_base_counts()
+        self._base_counts()
         run_until_caught_up(changes_stream.writeStream.foreachBatch(self._apply)
                             .option("checkpointLocation", f"{self.work_dir}/checkpoint"))
 
     def counts(self) -> DataFrame:
         """Current vehicles per (ModelName, ColorCode, Sold); empty groups are absent."""
-        self._ensure_base_counts()
-        total = self.spark.read.schema(COUNT_SCHEMA).parquet(self.base_dir)
+        total = self.spark.read.schema(COUNT_SCHEMA).parquet(self._base_counts())
         deltas = read_batches(self.spark, self.deltas_dir, COUNT_SCHEMA)
         if deltas is not None:
             total = total.unionByName(deltas.select(*COUNT_SCHEMA.names))

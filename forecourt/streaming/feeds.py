@@ -3,14 +3,16 @@
 Sources are folders of Parquet files that grow as files land; files are
 taken oldest first, ``max_files`` per micro-batch. Every job keeps its
 progress in a checkpoint folder, so a stopped job resumes where it left off.
-Sinks are made idempotent per micro-batch: a batch writes only into its own
-``batch=<id>`` folder with overwrite, so a batch replayed after a failure
-replaces its earlier attempt instead of adding to it.
+Sinks are made idempotent per micro-batch without deleting anything: a batch
+writes into a fresh attempt folder under its own ``batch=<id>`` folder and
+then commits it with a marker naming that attempt. A batch replayed after a
+failure finds the marker and writes nothing; an attempt that died before its
+marker is never read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,29 +31,55 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
             .parquet(source_dir))
 
 
-def batch_folder(root: str, batch_id: int) -> str:
+COMMIT_MARKER = "_COMMITTED"
+
+
+def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output into its own folder, replacing a retry."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write ``df`` under ``folder`` once; later calls keep the committed copy.
+
+    Returns the path of the committed data.
+    """
+    spark = df.sparkSession
+    marker = f"{folder}/{COMMIT_MARKER}"
+    if fs.exists(spark, marker):
+        return f"{folder}/{fs.read_text(spark, marker).strip()}"
+    attempt = f"attempt={uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{folder}/{attempt}")
+    fs.write_text(spark, marker, attempt)
+    return f"{folder}/{attempt}"
+
+
+def committed_path(spark: SparkSession, folder: str) -> str | None:
+    marker = f"{folder}/{COMMIT_MARKER}"
+    if not fs.exists(spark, marker):
+        return None
+    return f"{folder}/{fs.read_text(spark, marker).strip()}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one micro-batch's output once, however often the batch is replayed."""
+    return write_once(df, _batch_dir(root, batch_id))
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in fs.list_dirs(spark, root):
-        if name.startswith("batch=") and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
+        if name.startswith("batch=") and fs.exists(spark, f"{root}/{name}/{COMMIT_MARKER}"):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """Every committed batch folder under ``root``, or None before the first."""
-    batches = committed_batches(spark, root)
+def read_batches(spark: SparkSession, root: str, schema: T.StructType,
+                 before: int | None = None) -> DataFrame | None:
+    """Every committed batch under ``root`` (those before ``before`` if given), or None."""
+    batches = [b for b in committed_batches(spark, root) if before is None or b < before]
     if not batches:
         return None
-    paths = [batch_folder(root, b) for b in batches]
+    paths = [committed_path(spark, _batch_dir(root, b)) for b in batches]
     return spark.read.schema(schema).parquet(*paths)
 
 
@@ -59,7 +87,7 @@ def read_latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> D
     batches = committed_batches(spark, root)
     if not batches:
         return None
-    return spark.read.schema(schema).parquet(batch_folder(root, batches[-1]))
+    return spark.read.schema(schema).parquet(committed_path(spark, _batch_dir(root, batches[-1])))
 
 
 def run_until_caught_up(stream_writer) -> StreamingQuery:
@@ -94,10 +122,6 @@ def complete_aggregate(aggregated: DataFrame, work_dir: str, schema: T.StructTyp
     return latest
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def hour_start(c: str) -> F.Column:
     """Start of the UTC hour of a timestamp, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(c)) / F.lit(3600)) * F.lit(3600))
@@ -107,5 +131,3 @@ def utc_day(c: str) -> F.Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / F.lit(86400)).cast("int"))
 
-
-BatchFn = Callable[[DataFrame, int], None]

@@ -150,3 +150,15 @@ def test_batch_deltas_by_hand(spark):
                     (9, t(6), 21, "D", None, None, None)])         # newer delete
     got = {(r[0], r[1], r[2]): r[3] for r in batch_deltas(late, first, stored).collect()}
     assert got == {("Vireo", "C04", False): -1}
+
+
+def test_a_replayed_batch_keeps_its_first_output(spark):
+    from forecourt.session import run_dir
+    from forecourt.streaming.feeds import committed_batches, read_batches, write_batch
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    root = run_dir(spark, "replay-test")
+    write_batch(spark.createDataFrame([(1,)], schema), root, 0)
+    write_batch(spark.createDataFrame([(2,)], schema), root, 0)
+    assert committed_batches(spark, root) == [0]
+    assert [r[0] for r in read_batches(spark, root, schema).collect()] == [1]
