@@ -8,8 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with
-# skew-join splitting and partition coalescing, and Arrow for pandas batches.
+# skew-join splitting and partition coalescing, Arrow for pandas batches, and
+# the RocksDB state store, which keeps large streaming state (every ChangeID
+# or CallID seen, for exact de-duplication however late a copy comes) on
+# local disk instead of executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
