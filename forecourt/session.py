@@ -42,14 +42,15 @@ def build_session(master: str | None = None, app_name: str = "forecourt",
 
 
 def _conf_checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        value = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        value = None
+    value = spark.sparkContext.getCheckpointDir()
     if value:
         return value
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # Named in the session settings only: make reliable checkpoints use it too.
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir() or configured
+    return None
 
 
 def shared_dir(spark: SparkSession) -> str:
