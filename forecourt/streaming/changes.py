@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from forecourt.operators.mutations import (IMAGE_COLUMNS, apply_winners, classify_changes,
                                            winning_changes)
 from forecourt.sources.tables import CHANGES_SCHEMA
-from forecourt.streaming.feeds import (committed_batches, read_batches, read_latest_batch,
-                                       run_until_caught_up, utc_day, write_batch)
+from forecourt.streaming.feeds import (committed_batches, compact, read_latest_batch,
+                                       read_reduced, run_until_caught_up, utc_day, write_batch)
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("ChangeID", T.LongType()),
@@ -77,8 +77,11 @@ class ChangeFeedTable:
                             .option("checkpointLocation", f"{self.work_dir}/checkpoint"))
 
     def winners(self) -> DataFrame | None:
-        parts = read_batches(self.spark, self.winners_dir, WINNER_SCHEMA)
-        return None if parts is None else winning_changes(parts)
+        return read_reduced(self.spark, self.winners_dir, WINNER_SCHEMA, winning_changes)
+
+    def compact(self) -> int | None:
+        """Fold the per-batch winners into one latest-wins table; returns the last batch folded."""
+        return compact(self.spark, self.winners_dir, WINNER_SCHEMA, winning_changes)
 
     def current(self) -> DataFrame:
         """The vehicle table with every applied batch merged in."""
@@ -86,10 +89,11 @@ class ChangeFeedTable:
         return self.base if w is None else apply_winners(self.base, w)
 
     def quarantine(self) -> DataFrame:
-        parts = read_batches(self.spark, self.quarantine_dir, QUARANTINE_SCHEMA)
+        parts = read_reduced(self.spark, self.quarantine_dir, QUARANTINE_SCHEMA,
+                             lambda df: df.select("ChangeID", "reason").distinct())
         if parts is None:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
-        return parts.select("ChangeID", "reason").distinct()
+        return parts
 
     def view(self, name: str, schema: T.StructType) -> DataFrame:
         latest = read_latest_batch(self.spark, f"{self.work_dir}/{name}", schema)

@@ -21,7 +21,8 @@ from forecourt.operators.joins import bounded_broadcast
 from forecourt.operators.lineage import materialize
 from forecourt.operators.mutations import classify_changes, winning_changes
 from forecourt.streaming.changes import WINNER_SCHEMA
-from forecourt.streaming.feeds import read_batches, run_until_caught_up, write_batch, write_once
+from forecourt.streaming.feeds import (compact, read_reduced, run_until_caught_up, write_batch,
+                                       write_once)
 
 ID = "InventoryFlatID"
 GROUP = ["ModelName", "ColorCode", "Sold"]
@@ -78,6 +79,10 @@ def batch_deltas(batch_winners: DataFrame, prior_winners: DataFrame | None, stor
             .where(F.col("n") != 0))
 
 
+def _sum_per_group(df: DataFrame) -> DataFrame:
+    return df.groupBy(*GROUP).agg(F.sum("n").alias("n")).select(*COUNT_SCHEMA.names)
+
+
 class LiveGroupCounts:
     """Vehicle counts per (ModelName, ColorCode, Sold), maintained by a stream.
 
@@ -98,8 +103,12 @@ class LiveGroupCounts:
         return write_once(counts, self.base_dir)
 
     def _prior_winners(self, batch_id: int) -> DataFrame | None:
-        earlier = read_batches(self.spark, self.winners_dir, WINNER_SCHEMA, before=batch_id)
-        return None if earlier is None else winning_changes(earlier)
+        return read_reduced(self.spark, self.winners_dir, WINNER_SCHEMA, winning_changes, before=batch_id)
+
+    def compact(self) -> None:
+        """Fold per-batch winners and deltas into single reduced folders."""
+        compact(self.spark, self.winners_dir, WINNER_SCHEMA, winning_changes)
+        compact(self.spark, self.deltas_dir, COUNT_SCHEMA, _sum_per_group)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         valid = classify_changes(batch).where(F.col("_problem").isNull()).drop("_problem")
@@ -117,7 +126,7 @@ class LiveGroupCounts:
     def counts(self) -> DataFrame:
         """Current vehicles per (ModelName, ColorCode, Sold); empty groups are absent."""
         total = self.spark.read.schema(COUNT_SCHEMA).parquet(self._base_counts())
-        deltas = read_batches(self.spark, self.deltas_dir, COUNT_SCHEMA)
+        deltas = read_reduced(self.spark, self.deltas_dir, COUNT_SCHEMA, _sum_per_group)
         if deltas is not None:
-            total = total.unionByName(deltas.select(*COUNT_SCHEMA.names))
-        return total.groupBy(*GROUP).agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+            total = total.unionByName(deltas)
+        return _sum_per_group(total).where(F.col("n") > 0)

@@ -83,6 +83,52 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _compactions(spark: SparkSession, root: str) -> list[int]:
+    folder = f"{root}_compacted"
+    out = []
+    for name in fs.list_dirs(spark, folder):
+        if name.startswith("upto=") and fs.exists(spark, f"{folder}/{name}/{COMMIT_MARKER}"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_reduced(spark: SparkSession, root: str, schema: T.StructType, reduce, before: int | None = None):
+    """``reduce`` over every committed batch under ``root`` (those before ``before``).
+
+    Reads the latest compaction that covers only such batches plus the
+    batches after it, so a long-running stream reads a few large folders
+    instead of one per batch. ``reduce`` must be associative (a latest-wins
+    pick, a distinct, a sum per key), which makes the result independent of
+    where compaction cut.
+    """
+    covered = [c for c in _compactions(spark, root) if before is None or c < before]
+    paths, start = [], -1
+    if covered:
+        start = covered[-1]
+        paths.append(committed_path(spark, f"{root}_compacted/upto={start:012d}"))
+    batches = [b for b in committed_batches(spark, root)
+               if b > start and (before is None or b < before)]
+    paths += [committed_path(spark, _batch_dir(root, b)) for b in batches]
+    if not paths:
+        return None
+    return reduce(spark.read.schema(schema).parquet(*paths))
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, reduce) -> int | None:
+    """Fold every committed batch under ``root`` into one reduced folder.
+
+    Returns the last batch folded in. Batch folders stay in place; readers
+    simply stop reading those the compaction covers.
+    """
+    batches = committed_batches(spark, root)
+    if not batches:
+        return None
+    upto = batches[-1]
+    data = read_reduced(spark, root, schema, reduce, before=upto + 1)
+    write_once(data, f"{root}_compacted/upto={upto:012d}")
+    return upto
+
+
 def read_latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     batches = committed_batches(spark, root)
     if not batches:

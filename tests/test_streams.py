@@ -70,6 +70,8 @@ def test_change_feed_survives_restarts(spark, sf01, duck):
         table = changes.ChangeFeedTable(base, work)
         table.add_view("model_color", lambda t: aggregates.count_by_model_color(t, colors))
         table.run(read_stream(spark, feed, "inventory_changes"))
+        if upto == 3:
+            assert table.compact() == 2
     assert table.applied_batches() == [0, 1, 2, 3]
     assert_same(table.current(), duck, streams.STREAM_INVENTORY_CHANGES_SQL)
     assert_same(table.view("model_color", changes.MODEL_COLOR_SCHEMA), duck,
@@ -115,6 +117,8 @@ def test_live_counts_survive_restarts(spark, sf01, duck):
         _land(staged, feed, "inventory_changes", upto)
         live = LiveGroupCounts(stored, work)
         live.run(read_stream(spark, feed, "inventory_changes"))
+        if upto == 2:
+            live.compact()
     counts = live.counts()
     assert_same(streams.sold_by_model_from_counts(counts), duck, streams.STREAM_COUNT_SOLD_BY_MODEL_SQL)
     assert_same(streams.model_color_from_counts(counts, read_colors(spark, sf01)), duck,
