@@ -78,3 +78,27 @@ def test_copy_choice_only_improves(spark, sf01):
 def test_copy_choice_respects_build_cost(spark, sf01):
     steps = plans.choose_copy_keys(spark, sf01, build_weight=1e9).collect()
     assert [s["action"] for s in steps] == ["start"]
+
+
+def test_copy_choice_is_a_local_optimum(spark, sf01):
+    from itertools import combinations
+
+    from forecourt.operators import advisor
+    from forecourt.sources.ingest import calls_with_proc
+    from forecourt.sources.tables import read_calls, read_inventory
+    vehicles = read_inventory(spark, sf01)
+    n_rows = vehicles.count()
+    rows = workload.call_rows_returned(calls_with_proc(read_calls(spark, sf01)), vehicles)
+    shapes = advisor.shape_workload(rows, n_rows)
+    steps = advisor.choose(shapes, n_rows)
+    chosen = set()
+    for s in steps[1:]:
+        chosen ^= {s[2]}
+    final = advisor._cost(chosen, shapes, n_rows, 1.0)
+    assert final == steps[-1][5]
+    names = [c.name for c in advisor.CANDIDATES]
+    for name in names:
+        assert advisor._cost(chosen ^ {name}, shapes, n_rows, 1.0) >= final
+    best = min(advisor._cost(set(c), shapes, n_rows, 1.0)
+               for k in range(len(names) + 1) for c in combinations(names, k))
+    assert final <= 1.5 * best
