@@ -54,10 +54,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def file_fingerprint(spark: SparkSession, paths: list[str]) -> list[dict]:
-    """Name, size and modification time of each file, to identify a source."""
+    """Name, size and modification time of each file, to identify a source.
+
+    Statuses are listed once per parent folder rather than fetched file by
+    file, so a table of many files costs one listing per folder.
+    """
+    by_parent: dict[str, set[str]] = {}
+    for p in paths:
+        parent, _, name = p.rstrip("/").rpartition("/")
+        by_parent.setdefault(parent, set()).add(name)
     out = []
-    for p in sorted(paths):
-        fs, hpath = _fs_and_path(spark, p)
-        st = fs.getFileStatus(hpath)
-        out.append({"path": p, "size": int(st.getLen()), "mtime": int(st.getModificationTime())})
-    return out
+    for parent in sorted(by_parent):
+        fs_, hpath = _fs_and_path(spark, parent)
+        for st in fs_.listStatus(hpath):
+            name = str(st.getPath().getName())
+            if name in by_parent[parent]:
+                out.append({"path": f"{parent}/{name}", "size": int(st.getLen()),
+                            "mtime": int(st.getModificationTime())})
+    return sorted(out, key=lambda d: d["path"])
