@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.functions.text import proper_case as proper_case_expr
 from forecourt.operators import aggregates, profiles
