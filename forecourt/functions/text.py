@@ -78,6 +78,11 @@ def proper_case(c: Column | str) -> Column:
     return F.when(s.isNull() | (s == F.lit("")), F.lit(None).cast("string")).otherwise(first_up)
 
 
+def proper_case_columns(df, columns: list[str]):
+    """``df`` with each of ``columns`` replaced by its proper case; values are never cut."""
+    return df.withColumns({c: proper_case(c) for c in columns})
+
+
 def fold_lcase_rtrim(c: Column | str) -> Column:
     """Folded form for case- and trailing-space-insensitive comparison.
 

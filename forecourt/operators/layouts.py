@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.operators.joins import bounded_broadcast
 from forecourt.sources.snapshots import Snapshot, SnapshotStore
 
 PART_SUFFIX = "__part"
@@ -140,6 +141,19 @@ def read_copy(store: SnapshotStore, copy: CopyInfo, expected_source: str | None
     return store.read_snapshot(copy.snapshot, schema)
 
 
+def read_through_copy(store: SnapshotStore, copy: CopyInfo, base: DataFrame, base_source: str,
+                      predicate: Column, columns: list[str], key: str = "InventoryFlatID") -> DataFrame:
+    """Rows of ``base`` whose keys the copy selects, with columns the copy lacks.
+
+    The predicate runs on the copy (pruned by its layout); only the matching
+    keys meet the base table, in a semi-join that broadcasts them when they
+    are few, so the wide base is never shuffled for a selective predicate.
+    The copy must have been built from ``base_source``.
+    """
+    keys = read_copy(store, copy, base_source).where(predicate).select(key)
+    return base.select(*dict.fromkeys([key, *columns])).join(bounded_broadcast(keys), key, "left_semi")
+
+
 def rebuild_copy(store: SnapshotStore, name: str, df: DataFrame, keys: list[str],
                  include: list[str], source: str, layout: str = "split") -> CopyInfo:
     """Drop the copy if it exists and rewrite it from ``df``."""

@@ -122,10 +122,8 @@ def sold_models_via_copy(store: SnapshotStore, snap: Snapshot, copy: layouts.Cop
     table (no columns of the copy beyond the id are read), and the base side
     is never broadcast: only the id list is, when it is small enough.
     """
-    ids = (layouts.read_copy(store, copy, snap.snapshot_id)
-           .where(layouts.part_equals("Sold", True)).select("InventoryFlatID"))
-    base = store.read_snapshot(snap, INVENTORY_SCHEMA).select("InventoryFlatID", "ModelName")
-    sold = base.join(bounded_broadcast(ids), "InventoryFlatID", "left_semi")
+    sold = layouts.read_through_copy(store, copy, store.read_snapshot(snap, INVENTORY_SCHEMA),
+                                     snap.snapshot_id, layouts.part_equals("Sold", True), ["ModelName"])
     return aggregates.count_by(sold, ["ModelName"])
 
 

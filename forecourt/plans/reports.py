@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.text import proper_case as proper_case_expr
+from forecourt.functions.text import proper_case_columns
 from forecourt.operators import aggregates, profiles
 from forecourt.operators.filters import filter_optional_isnull, filter_optional_or
 from forecourt.operators.mutations import skewed_inventory
@@ -82,8 +83,7 @@ COUNT_SOLD_PARAMETER_SQL = COUNT_SOLD_LITERAL_SQL
 
 def proper_case(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("ColorName",)) -> DataFrame:
     """The colour dimension with its text columns in proper case."""
-    colors = read_colors(spark, data_dir)
-    return colors.withColumns({c: proper_case_expr(c) for c in columns})
+    return proper_case_columns(read_colors(spark, data_dir), list(columns))
 
 
 PROPER_CASE_SQL = f"SELECT ColorCode, {proper_case_sql('ColorName')} AS ColorName FROM vehicle_color"
