@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold_lcase_rtrim, like_to_regex, narrow
-from forecourt.operators.joins import join_small
+from forecourt.operators.joins import bounded_broadcast, join_small
 from forecourt.operators.lineage import materialize
 
 # Lookup shapes that compare a key derived from the stored model with a key
@@ -209,9 +209,11 @@ def call_rows_returned(calls: DataFrame, vehicles: DataFrame) -> DataFrame:
               .select("shape", "IdArg").distinct())
     target = (F.when(F.col("shape") == "lookup_id_minus", F.try_add(F.col("IdArg"), F.lit(1)))
               .otherwise(F.col("IdArg")))
-    found = (wanted.withColumn("_target", target).where(F.col("_target").isNotNull())
-             .join(ids, F.col("_target") == F.col("_vid"), "inner"))
-    counts = all_counts.where(F.col("ModelName").isNotNull())
+    # The requested ids are few next to the vehicle table: broadcast them (after
+    # a size check) so the vehicle scan is filtered in place, never shuffled.
+    targets = materialize(wanted.withColumn("_target", target).where(F.col("_target").isNotNull()))
+    found = ids.join(bounded_broadcast(targets), F.col("_vid") == F.col("_target"), "inner")
+    counts = bounded_broadcast(all_counts.where(F.col("ModelName").isNotNull()))
     id_answers = (found.join(counts, "ModelName", "left")
                   .select("shape", F.col("IdArg").cast("string").alias("key"),
                           F.when(F.col("shape") == "self_join", F.coalesce(F.col("n"), F.lit(0)))
