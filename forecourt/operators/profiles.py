@@ -64,23 +64,29 @@ def profile_keys(df: DataFrame, candidates: list[list[str]]) -> DataFrame:
                         (F.col("_total") / F.col("n_values")).alias("avg_rows"), "max_rows")
 
 
-def approx_profile_keys(df: DataFrame, candidates: list[list[str]], rsd: float = 0.01) -> DataFrame:
-    """Selectivity of candidate key sets with sketched distinct counts.
-
-    n_values comes from HyperLogLog++ sketches (relative error ``rsd``),
-    merged per task without shuffling the keys; max_rows stays exact and
-    comes from a grouping-sets count over the same candidates.
+def approx_profile_keys(df: DataFrame, candidates: list[list[str]], rsd: float | None = None) -> DataFrame:
+    """Selectivity of candidate key sets, as cheaply as an exact ``max_rows`` allows.
+
+    An exact largest-group count needs the grouped count of every candidate,
+    and that same single grouping-sets pass already yields the number of
+    groups, so by default this is ``profile_keys``: one scan, partial
+    aggregation, one shuffle of distinct groups. With ``rsd`` the distinct
+    counts come from HyperLogLog++ sketches instead (merged per task, no
+    shuffle of keys), for callers who want n_values without waiting for the
+    grouped pass; ``max_rows`` still comes from it.
     """
+    exact = profile_keys(df, candidates)
+    if rsd is None:
+        return exact
     total = F.count(F.lit(1)).alias("_n")
     sketches = [F.approx_count_distinct(F.struct(*cand), rsd).alias(f"_d{i}")
                 for i, cand in enumerate(candidates)]
     approx = df.agg(total, *sketches)
-    exact = profile_keys(df, candidates).select("key", "max_rows")
     rows = F.explode(F.array(*[
         F.struct(F.lit(_key_name(c)).alias("key"), F.col(f"_d{i}").alias("n_values"))
         for i, c in enumerate(candidates)])).alias("_r")
     per_key = approx.select("_n", rows).select("_n", "_r.key", "_r.n_values")
-    return (per_key.join(exact, "key")
+    return (per_key.join(exact.select("key", "max_rows"), "key")
             .select("key", "n_values", (F.col("_n") / F.col("n_values")).alias("avg_rows"),
                     "max_rows"))
 

@@ -133,9 +133,13 @@ PROFILE_KEYS_SQL = _profile_keys_sql(DEFAULT_CANDIDATES)
 
 
 def approx_profile_keys(spark: SparkSession, data_dir: str,
-                        candidates: tuple[tuple[str, ...], ...] = DEFAULT_CANDIDATES) -> DataFrame:
-    """Candidate key selectivity with sketched distinct counts."""
-    return profiles.approx_profile_keys(read_inventory(spark, data_dir), [list(c) for c in candidates])
+                        candidates: tuple[tuple[str, ...], ...] = DEFAULT_CANDIDATES,
+                        rsd: float | None = None) -> DataFrame:
+    """Candidate key selectivity in one pass; distinct counts may be sketched."""
+    return profiles.approx_profile_keys(read_inventory(spark, data_dir), [list(c) for c in candidates], rsd)
+
+
+APPROX_PROFILE_KEYS_SQL = PROFILE_KEYS_SQL
 
 
 def approx_heavy_models(spark: SparkSession, data_dir: str) -> DataFrame:

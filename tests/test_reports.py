@@ -128,10 +128,13 @@ def test_diff_results_swaps_sides(spark, sf01):
         sorted((tuple(r) for r in back.collect()), key=repr)
 
 
-def test_approx_profile_keys_within_tolerance(spark, sf01, duck):
-    got = {r["key"]: r for r in reports.approx_profile_keys(spark, sf01).collect()}
+@pytest.mark.parametrize("rsd", [None, 0.01])
+def test_approx_profile_keys_within_tolerance(spark, sf01, duck, rsd):
+    got = {r["key"]: r for r in reports.approx_profile_keys(spark, sf01, rsd=rsd).collect()}
     want = {r[0]: r for r in duck.execute(reports.PROFILE_KEYS_SQL).fetchall()}
+    n_rows = duck.execute("SELECT count(*) FROM inventory_flat").fetchone()[0]
     assert set(got) == set(want)
     for k, w in want.items():
         assert abs(got[k]["n_values"] - w[1]) <= 0.05 * w[1]
         assert got[k]["max_rows"] == w[3]
+        assert abs(got[k]["avg_rows"] - n_rows / got[k]["n_values"]) < 1e-9
