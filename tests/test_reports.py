@@ -20,6 +20,7 @@ CASES = [
     (reports.notes_proper_case, reports.NOTES_PROPER_CASE_SQL),
     (reports.profile_skew, reports.PROFILE_SKEW_SQL),
     (reports.profile_keys, reports.PROFILE_KEYS_SQL),
+    (reports.approx_profile_keys, reports.APPROX_PROFILE_KEYS_SQL),
     (reports.approx_heavy_models, reports.APPROX_HEAVY_MODELS_SQL),
     (reports.audit_conversion, reports.AUDIT_CONVERSION_SQL),
     (reports.notes_conversion_audit, reports.NOTES_CONVERSION_AUDIT_SQL),
