@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import predicates as P
+from forecourt.functions.text import bind_text
 from forecourt.operators.joins import single_row
 
 PRICE_COLUMNS = ("ModelName", "InvoicePrice", "MSRP")
@@ -23,8 +24,21 @@ def prices(df: DataFrame) -> DataFrame:
     return df.select(*PRICE_COLUMNS)
 
 
-def filter_equals(df: DataFrame, model: str | None = "RAV4", column: str = "ModelName") -> DataFrame:
-    return df.where(P.model_equals(column, model)).select(*PRICE_COLUMNS)
+def filter_equals(df: DataFrame, model: str | None = "RAV4", column: str = "ModelName",
+                  collation: str | None = None) -> DataFrame:
+    """Vehicles whose model equals ``model``.
+
+    Comparison is binary by default. A Spark collation name (for example
+    ``UTF8_LCASE_RTRIM``, which ignores case and trailing spaces) compares
+    under that collation instead; such comparisons are not pushed into the
+    scan.
+    """
+    if collation is None:
+        return df.where(P.model_equals(column, model)).select(*PRICE_COLUMNS)
+    m = bind_text(model)
+    if m is None:
+        return df.where(F.lit(False)).select(*PRICE_COLUMNS)
+    return df.where(F.collate(F.col(column), collation) == F.lit(m)).select(*PRICE_COLUMNS)
 
 
 def filter_equals_unicode(df: DataFrame, model: str | None = "RAV4",

@@ -40,6 +40,15 @@ def test_case_and_trailing_space_variants(spark):
     assert models(filters.filter_upper(inv, "rav4")) == s()
 
 
+def test_collation_option_matches_folded_lookup(spark):
+    inv = vehicles(spark, [(1, "RAV4", None, None, None), (2, "rav4", None, None, None),
+                           (3, "RAV4 ", None, None, None), (4, " RAV4", None, None, None),
+                           (5, None, None, None, None)])
+    under = models(filters.filter_equals(inv, "RAV4", collation="UTF8_LCASE_RTRIM"))
+    assert under == models(filters.filter_equals_lcase_rtrim(inv, "RAV4")) == s("RAV4", "RAV4 ", "rav4")
+    assert models(filters.filter_equals(inv, None, collation="UTF8_LCASE_RTRIM")) == []
+
+
 def test_long_argument_is_cut_to_the_declared_length(spark):
     inv = vehicles(spark, [(1, FIFTY, None, None, None), (2, FIFTY[:49], None, None, None)])
     longer = FIFTY + " and more"
