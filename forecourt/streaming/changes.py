@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from forecourt.operators.mutations import (IMAGE_COLUMNS, apply_winners, classify_changes,
                                            winning_changes)
+from forecourt.sources.snapshots import Snapshot, SnapshotStore
 from forecourt.sources.tables import CHANGES_SCHEMA
 from forecourt.streaming.feeds import (committed_batches, compact, read_latest_batch,
                                        read_reduced, run_until_caught_up, utc_day, write_batch)
@@ -88,6 +89,17 @@ class ChangeFeedTable:
         w = self.winners()
         return self.base if w is None else apply_winners(self.base, w)
 
+    def publish(self, store: SnapshotStore, table: str = "inventory_flat") -> Snapshot:
+        """Write the current table as the next snapshot version of ``table``.
+
+        The manifest records the last batch it includes, so readers of the
+        snapshot know how far into the feed it is.
+        """
+        batches = self.applied_batches()
+        last = batches[-1] if batches else -1
+        return store.write(self.current(), table, f"stream:{self.work_dir}@batch{last}",
+                           extra={"last_batch": last})
+
     def quarantine(self) -> DataFrame:
         parts = read_reduced(self.spark, self.quarantine_dir, QUARANTINE_SCHEMA,
                              lambda df: df.select("ChangeID", "reason").distinct())

@@ -74,6 +74,11 @@ def test_change_feed_survives_restarts(spark, sf01, duck):
             assert table.compact() == 2
     assert table.applied_batches() == [0, 1, 2, 3]
     assert_same(table.current(), duck, streams.STREAM_INVENTORY_CHANGES_SQL)
+    from forecourt.sources.snapshots import SnapshotStore
+    store = SnapshotStore(spark, os.path.join(root, "snapshots"))
+    published = table.publish(store)
+    assert store.meta(published)["last_batch"] == 3
+    assert_same(store.read_snapshot(published), duck, streams.STREAM_INVENTORY_CHANGES_SQL)
     assert_same(table.view("model_color", changes.MODEL_COLOR_SCHEMA), duck,
                 streams.STREAM_COUNT_BY_MODEL_COLOR_SQL)
     assert_same(table.quarantine(), duck, streams.STREAM_QUARANTINE_CHANGES_SQL)
