@@ -65,10 +65,12 @@ def proper_case(c: Column | str) -> Column:
     s = F.col(c) if isinstance(c, str) else c
     low = to_lower_mapped(s)
     pieces = F.split(low, f"(?={WORD_START})", -1)
+    # Every piece after the first begins with a word start by construction;
+    # only the first needs testing (the string itself may begin with one).
     fixed = F.transform(
         pieces,
-        lambda p: F.when(
-            p.rlike(f"^{WORD_START}"),
+        lambda p, i: F.when(
+            (i > 0) | p.rlike(f"^{WORD_START}"),
             F.concat(to_upper_mapped(F.substring(p, 1, 2)), F.substring(p, 3, 2147483647)),
         ).otherwise(p),
     )
