@@ -65,6 +65,31 @@ def stream_count_by_model_color(spark: SparkSession, data_dir: str) -> DataFrame
     return model_color_from_counts(counts, read_colors(spark, data_dir))
 
 
+def stream_model_color_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each micro-batch of the change feed moved the vehicle counts.
+
+    One row per batch and (ModelName, ColorCode, Sold) group the batch moved,
+    with n the signed change in vehicles; the stored counts plus every row
+    give the current counts.
+    """
+    live = LiveGroupCounts(read_inventory(spark, data_dir), run_dir(spark, "stream_model_color_deltas"))
+    live.run(read_stream(spark, data_dir, "inventory_changes"))
+    return live.deltas()
+
+
+STREAM_MODEL_COLOR_DELTAS_SQL = (
+    "WITH before AS (SELECT ModelName, ColorCode, Sold, count(*) AS n FROM inventory_flat "
+    "GROUP BY ModelName, ColorCode, Sold), "
+    f"after AS (SELECT ModelName, ColorCode, Sold, count(*) AS n FROM ({merged_sql()}) m "
+    "GROUP BY ModelName, ColorCode, Sold), "
+    "d AS (SELECT coalesce(a.ModelName, b.ModelName) AS ModelName, "
+    "coalesce(a.ColorCode, b.ColorCode) AS ColorCode, coalesce(a.Sold, b.Sold) AS Sold, "
+    "coalesce(a.n, 0) - coalesce(b.n, 0) AS n FROM after a FULL OUTER JOIN before b "
+    "ON a.ModelName IS NOT DISTINCT FROM b.ModelName AND a.ColorCode IS NOT DISTINCT FROM b.ColorCode "
+    "AND a.Sold IS NOT DISTINCT FROM b.Sold) "
+    "SELECT 0::BIGINT AS batch, ModelName, ColorCode, Sold, n FROM d WHERE n <> 0")
+
+
 def sold_by_model_from_counts(counts: DataFrame) -> DataFrame:
     return (counts.where(F.col("Sold") == F.lit(True)).groupBy("ModelName")
             .agg(F.sum("n").alias("totals")))

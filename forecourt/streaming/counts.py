@@ -79,6 +79,18 @@ def batch_deltas(batch_winners: DataFrame, prior_winners: DataFrame | None, stor
             .where(F.col("n") != 0))
 
 
+DELTA_SCHEMA = T.StructType([T.StructField("batch", T.LongType())] + COUNT_SCHEMA.fields)
+
+
+def _sum_per_group_and_batch(df: DataFrame) -> DataFrame:
+    return df.groupBy("batch", *GROUP).agg(F.sum("n").alias("n")).select(*DELTA_SCHEMA.names)
+
+
+def _fold_deltas(df: DataFrame) -> DataFrame:
+    return (df.groupBy(*GROUP).agg(F.sum("n").alias("n"), F.max("batch").alias("batch"))
+            .select(*DELTA_SCHEMA.names))
+
+
 def _sum_per_group(df: DataFrame) -> DataFrame:
     return df.groupBy(*GROUP).agg(F.sum("n").alias("n")).select(*COUNT_SCHEMA.names)
 
@@ -108,13 +120,13 @@ class LiveGroupCounts:
     def compact(self) -> None:
         """Fold per-batch winners and deltas into single reduced folders."""
         compact(self.spark, self.winners_dir, WINNER_SCHEMA, winning_changes)
-        compact(self.spark, self.deltas_dir, COUNT_SCHEMA, _sum_per_group)
+        compact(self.spark, self.deltas_dir, DELTA_SCHEMA, _fold_deltas)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         valid = classify_changes(batch).where(F.col("_problem").isNull()).drop("_problem")
         winners = materialize(winning_changes(valid))
         deltas = batch_deltas(winners, self._prior_winners(batch_id), self.stored)
-        write_batch(deltas, self.deltas_dir, batch_id)
+        write_batch(deltas.withColumn("batch", F.lit(batch_id).cast("bigint")), self.deltas_dir, batch_id)
         write_batch(winners, self.winners_dir, batch_id)
 
     def run(self, changes_stream: DataFrame) -> None:
@@ -123,6 +135,17 @@ class LiveGroupCounts:
         run_until_caught_up(changes_stream.writeStream.foreachBatch(self._apply)
                             .option("checkpointLocation", f"{self.work_dir}/checkpoint"))
 
+    def deltas(self) -> DataFrame:
+        """(batch, ModelName, ColorCode, Sold, n): how each batch moved the counts.
+
+        Batches folded by ``compact`` appear as one row per group, under the
+        last batch that moved that group.
+        """
+        parts = read_reduced(self.spark, self.deltas_dir, DELTA_SCHEMA, _sum_per_group_and_batch)
+        if parts is None:
+            return self.spark.createDataFrame([], DELTA_SCHEMA)
+        return parts.where(F.col("n") != 0)
+
     def counts(self) -> DataFrame:
         """Current vehicles per (ModelName, ColorCode, Sold); empty groups are absent."""
         total = self.spark.read.schema(COUNT_SCHEMA).parquet(self._base_counts())

@@ -21,6 +21,7 @@ CASES = [
     (streams.stream_quarantine_changes, streams.STREAM_QUARANTINE_CHANGES_SQL),
     (streams.stream_count_sold_by_model, streams.STREAM_COUNT_SOLD_BY_MODEL_SQL),
     (streams.stream_count_by_model_color, streams.STREAM_COUNT_BY_MODEL_COLOR_SQL),
+    (streams.stream_model_color_deltas, streams.STREAM_MODEL_COLOR_DELTAS_SQL),
     (streams.late_changes_by_day, streams.LATE_CHANGES_BY_DAY_SQL),
     (streams.stream_calls_per_hour, streams.STREAM_CALLS_PER_HOUR_SQL),
 ]
@@ -126,6 +127,12 @@ def test_live_counts_survive_restarts(spark, sf01, duck):
             live.compact()
     counts = live.counts()
     assert_same(streams.sold_by_model_from_counts(counts), duck, streams.STREAM_COUNT_SOLD_BY_MODEL_SQL)
+    moved = live.deltas()
+    batches = {r[0] for r in moved.select("batch").collect()}
+    assert batches <= {0, 1, 2} and 2 in batches
+    net = moved.groupBy("ModelName", "ColorCode", "Sold").sum("n")
+    assert_same(net.where("`sum(n)` <> 0"), duck,
+                "SELECT ModelName, ColorCode, Sold, n FROM (" + streams.STREAM_MODEL_COLOR_DELTAS_SQL + ") d")
     assert_same(streams.model_color_from_counts(counts, read_colors(spark, sf01)), duck,
                 streams.STREAM_COUNT_BY_MODEL_COLOR_SQL)
 
