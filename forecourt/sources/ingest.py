@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.procs import is_known_proc, normalise_proc
+from forecourt.operators.joins import bounded_broadcast, fits_broadcast
+from forecourt.operators.lineage import materialize
 from forecourt.operators.mutations import quarantined_changes, valid_changes
 from forecourt.sources.snapshots import Snapshot, SnapshotStore, source_id
 from forecourt.sources.tables import NAME_LIMIT
@@ -91,13 +93,24 @@ def ingest_proc_calls(raw: DataFrame, store: SnapshotStore, table: str = "proc_c
 def notes_with_orphan_flag(notes: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Notes with ``orphan``: no vehicle of that id exists (or the id is NULL).
 
-    Notes with a NULL id never enter the join, so they cannot pile up in one
-    task; the rest meet the unique vehicle ids in one shuffle join.
+    The vehicle ids the notes name are usually far fewer than the vehicles:
+    when they fit a broadcast, the vehicle table is only scanned (ids only)
+    against them, never shuffled, and the notes meet the small set of known
+    ids. Otherwise the notes meet the unique vehicle ids in one shuffle join
+    (adaptive execution splits a vehicle with very many notes). Notes with a
+    NULL id never enter a join, so they cannot pile up in one task.
     """
-    ids = vehicles.select(F.col("InventoryFlatID").alias("_vid"), F.lit(True).alias("_hit"))
     cols = ["NoteID", "InventoryFlatID", "NoteText", "WrittenAt"]
     keyed = notes.where(F.col("InventoryFlatID").isNotNull())
-    matched = (keyed.join(ids, F.col("InventoryFlatID") == F.col("_vid"), "left")
+    named = materialize(keyed.select("InventoryFlatID").distinct())
+    if fits_broadcast(named):
+        known = (vehicles.select("InventoryFlatID")
+                 .join(F.broadcast(named), "InventoryFlatID", "left_semi"))
+        ids = bounded_broadcast(materialize(known))
+    else:
+        ids = vehicles.select("InventoryFlatID")
+    hits = ids.select(F.col("InventoryFlatID").alias("_vid"), F.lit(True).alias("_hit"))
+    matched = (keyed.join(hits, F.col("InventoryFlatID") == F.col("_vid"), "left")
                .select(*cols, F.col("_hit").isNull().alias("orphan")))
     unkeyed = notes.where(F.col("InventoryFlatID").isNull()).select(*cols, F.lit(True).alias("orphan"))
     return matched.unionByName(unkeyed)
