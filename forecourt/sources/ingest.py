@@ -22,31 +22,43 @@ class IngestError(ValueError):
     """A raw table breaks a promise its readers rely on."""
 
 
-def check_key(df: DataFrame, key: str) -> None:
-    """Fail unless ``key`` is never NULL and never repeated."""
-    nulls = df.where(F.col(key).isNull()).limit(1).count()
-    if nulls:
-        raise IngestError(f"{key} is NULL in some rows")
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).limit(1).count())
-    if repeated:
-        raise IngestError(f"{key} is repeated")
-
-
-def check_not_null(df: DataFrame, column: str) -> None:
-    if df.where(F.col(column).isNull()).limit(1).count():
-        raise IngestError(f"{column} is NULL in some rows")
-
-
-def check_max_length(df: DataFrame, column: str, limit: int = NAME_LIMIT) -> None:
-    if df.where(F.length(column) > limit).limit(1).count():
-        raise IngestError(f"{column} holds values longer than {limit} characters")
+def check_table(df: DataFrame, key: str | None = None, not_null: tuple[str, ...] = (),
+                max_lengths: dict[str, int] | None = None) -> None:
+    """Fail unless the table keeps its promises, checked in one pass.
+
+    ``key`` must be never NULL and never repeated; ``not_null`` columns never
+    NULL; ``max_lengths`` columns no longer than their limit. With a key, the
+    other checks ride along in the grouped count the uniqueness check needs
+    anyway (partial aggregation first), so the table is read once; the
+    summary that reaches the driver is a single row.
+    """
+    max_lengths = max_lengths or {}
+    null_aggs = [F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(not_null)]
+    len_aggs = [F.max(F.length(c)).alias(f"_len{i}") for i, c in enumerate(max_lengths)]
+    if key is None:
+        summary = df.agg(*null_aggs, *len_aggs, F.count(F.lit(1)).alias("_rows")).first()
+    else:
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *null_aggs, *len_aggs)
+        summary = per_key.agg(
+            F.max("_n").alias("_most"),
+            F.count_if(F.col(key).isNull()).alias("_null_key"),
+            *[F.sum(f"_null{i}").alias(f"_null{i}") for i in range(len(not_null))],
+            *[F.max(f"_len{i}").alias(f"_len{i}") for i in range(len(max_lengths))]).first()
+        if summary["_null_key"]:
+            raise IngestError(f"{key} is NULL in some rows")
+        if (summary["_most"] or 0) > 1:
+            raise IngestError(f"{key} is repeated")
+    for i, c in enumerate(not_null):
+        if summary[f"_null{i}"]:
+            raise IngestError(f"{c} is NULL in some rows")
+    for i, (c, limit) in enumerate(max_lengths.items()):
+        if (summary[f"_len{i}"] or 0) > limit:
+            raise IngestError(f"{c} holds values longer than {limit} characters")
 
 
 def ingest_inventory(raw: DataFrame, store: SnapshotStore, table: str = "inventory_flat") -> Snapshot:
     """Check ids and model lengths, then publish the vehicle table as a version."""
-    check_key(raw, "InventoryFlatID")
-    check_max_length(raw, "ModelName")
+    check_table(raw, key="InventoryFlatID", max_lengths={"ModelName": NAME_LIMIT})
     return store.write(raw, table, source_id(raw.sparkSession, raw))
 
 
@@ -58,8 +70,7 @@ def repeated_codes(colors: DataFrame) -> DataFrame:
 def ingest_vehicle_color(raw: DataFrame, store: SnapshotStore,
                          table: str = "vehicle_color") -> tuple[Snapshot, Snapshot]:
     """Check the colour dimension, report repeated codes, publish both."""
-    check_not_null(raw, "ColorCode")
-    check_max_length(raw, "ColorName")
+    check_table(raw, not_null=("ColorCode",), max_lengths={"ColorName": NAME_LIMIT})
     src = source_id(raw.sparkSession, raw)
     report = store.write(repeated_codes(raw), f"{table}_repeated_codes", src)
     return store.write(raw, table, src), report
@@ -118,6 +129,6 @@ def notes_with_orphan_flag(notes: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def ingest_inventory_notes(notes: DataFrame, vehicles: DataFrame, store: SnapshotStore,
                            table: str = "inventory_notes") -> Snapshot:
-    check_key(notes, "NoteID")
+    check_table(notes, key="NoteID")
     return store.write(notes_with_orphan_flag(notes, vehicles), table,
                        source_id(notes.sparkSession, notes))

@@ -177,3 +177,16 @@ def test_better_layouts_read_fewer_rows(spark, sf01):
     by_model = scan_output_rows(copies.copy_with_join_column(spark, sf01))
     by_pair = scan_output_rows(copies.copy_composite(spark, sf01))
     assert plain > by_model > by_pair > 0
+
+
+def test_ingest_checks_each_promise(spark):
+    from forecourt.sources.ingest import check_table
+    ok = spark.createDataFrame([(1, "a"), (2, "bb")], "k bigint, s string")
+    check_table(ok, key="k", not_null=("s",), max_lengths={"s": 2})
+    check_table(ok, not_null=("k",), max_lengths={"s": 2})
+    with pytest.raises(IngestError, match="longer"):
+        check_table(ok, key="k", max_lengths={"s": 1})
+    with pytest.raises(IngestError, match="NULL"):
+        check_table(spark.createDataFrame([(None, "a")], "k bigint, s string"), key="k")
+    with pytest.raises(IngestError, match="NULL"):
+        check_table(spark.createDataFrame([(1, None)], "k bigint, s string"), not_null=("s",))
