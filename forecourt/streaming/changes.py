@@ -4,12 +4,15 @@ The vehicle table under a stream is merge-on-read: its base snapshot plus,
 per micro-batch, the winning change of every vehicle the batch touched.
 Reading the table re-selects each vehicle's latest winner across batches
 (latest ChangedAt, then ChangeID), so a late change never overrides a newer
-one already applied, and a redelivered copy changes nothing. Compacting the
-winners into a new base snapshot is the batch merge job.
+one already applied, and a redelivered copy changes nothing. ``compact``
+folds the per-batch winners into one folder, and ``publish`` writes the
+current table as a snapshot version recording how far into the feed it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +36,16 @@ WINNER_SCHEMA = T.StructType(
     + [_change_fields[c] for c in IMAGE_COLUMNS])
 
 
-def quarantine_rows(changes: DataFrame) -> DataFrame:
-    c = classify_changes(changes)
-    return (c.where(F.col("_problem").isNotNull())
+def _problems(classified: DataFrame) -> DataFrame:
+    return (classified.where(F.col("_problem").isNotNull())
             .select("ChangeID", F.col("_problem").alias("reason")))
 
 
+def quarantine_rows(changes: DataFrame) -> DataFrame:
+    """Malformed change rows with the first reason they fail."""
+    return _problems(classify_changes(changes))
+
+
 class ChangeFeedTable:
     """A vehicle table kept current by a stream of changes.
 
@@ -53,18 +60,16 @@ class ChangeFeedTable:
         self.work_dir = work_dir.rstrip("/")
         self.winners_dir = f"{self.work_dir}/winners"
         self.quarantine_dir = f"{self.work_dir}/quarantine"
-        self.views: dict[str, callable] = {}
+        self.views: dict[str, Callable[[DataFrame], DataFrame]] = {}
 
-    def add_view(self, name: str, build) -> None:
+    def add_view(self, name: str, build: Callable[[DataFrame], DataFrame]) -> None:
         """Refresh ``build(current_table)`` after every batch under ``name``."""
         self.views[name] = build
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify_changes(batch).persist()
         try:
-            write_batch(classified.where(F.col("_problem").isNotNull())
-                        .select("ChangeID", F.col("_problem").alias("reason")),
-                        self.quarantine_dir, batch_id)
+            write_batch(_problems(classified), self.quarantine_dir, batch_id)
             valid = classified.where(F.col("_problem").isNull()).drop("_problem")
             write_batch(winning_changes(valid), self.winners_dir, batch_id)
         finally:
