@@ -190,3 +190,19 @@ def test_ingest_checks_each_promise(spark):
         check_table(spark.createDataFrame([(None, "a")], "k bigint, s string"), key="k")
     with pytest.raises(IngestError, match="NULL"):
         check_table(spark.createDataFrame([(1, None)], "k bigint, s string"), not_null=("s",))
+
+
+def test_ordered_copy_reads_fewer_rows_than_the_table(spark, sf01):
+    from forecourt.plans import lookups
+    from tests.conftest import scan_output_rows
+    # No coalescing of the range partitions, so the sample table is written as
+    # several sorted files the way a large table is.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        plain = scan_output_rows(lookups.filter_equals(spark, sf01))
+        ordered = scan_output_rows(copies.copy_by_model(spark, sf01))
+    finally:
+        spark.conf.set(key, previous)
+    assert ordered < plain / 2
