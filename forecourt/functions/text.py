@@ -6,6 +6,8 @@ whole-stage code generation and never cross into Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -139,7 +141,6 @@ def like_no_escape(c: Column | str, pattern: str | None) -> Column:
 
 
 def _like_literal_regex(pattern: str) -> str:
-    import re
     out = ["(?s)^"]
     for ch in pattern:
         if ch == "%":

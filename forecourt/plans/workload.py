@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import narrow
-from forecourt.operators import workload
+from forecourt.operators import advisor, workload
 from forecourt.operators.filters import PRICE_COLUMNS
 from forecourt.operators.joins import join_small
 from forecourt.plans.sqltext import CALLS_CTE
@@ -143,7 +143,6 @@ PROC_CALL_BATCH_SQL = (
 
 def choose_copy_keys(spark: SparkSession, data_dir: str, build_weight: float = 1.0) -> DataFrame:
     """Read copies worth building for the logged workload, chosen step by step."""
-    from forecourt.operators import advisor
     vehicles = read_inventory(spark, data_dir)
     calls = calls_with_proc(read_calls(spark, data_dir))
     n_rows = vehicles.count()
