@@ -12,12 +12,13 @@ assert len(FIFTY) == 50
 
 
 def vehicles(spark, rows):
-    """Vehicle rows from (id, model, package, code, sold) tuples; prices fixed."""
+    """Made-up vehicle rows from (id, model, package, code, sold) tuples; no prices."""
     full = [(i, None, m, p, c, None, None, s, None) for i, m, p, c, s in rows]
     return spark.createDataFrame(full, INVENTORY_SCHEMA)
 
 
 def colors(spark, rows):
+    """Made-up colour rows for the test."""
     return spark.createDataFrame(rows, COLOR_SCHEMA)
 
 

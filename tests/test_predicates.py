@@ -19,6 +19,7 @@ def _random_text(rng: random.Random, max_parts: int = 4) -> str:
 
 @pytest.fixture(scope="module")
 def texts(spark):
+    """Made-up model names and arguments, random but repeatable."""
     rng = random.Random(7)
     values = [_random_text(rng) for _ in range(150)]
     values += ["foo", "bar", "", None, "RAV4", "RAV4 ", " RAV4", "x" * 50, "x" * 50 + "y", "x" * 49]

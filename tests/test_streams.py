@@ -146,6 +146,7 @@ def test_batch_deltas_by_hand(spark):
     def t(hour):
         return dt.datetime(2025, 1, 1, hour)
 
+    # Made-up stored vehicles and changes for the test.
     stored = spark.createDataFrame(
         [(1, None, "RAV4", None, "C01", None, None, False, None),
          (2, None, "Camry", None, "C02", None, None, True, None),
