@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from forecourt.session import shared_dir
+from forecourt.session import run_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a table in the shared folder and read it back.
 
     Used where one small intermediate feeds several consumers (a size check,
     a broadcast, a scalar), so its inputs are read once, and a lost executor
-    re-reads the checkpoint instead of recomputing the chain. The rows are
-    cached while the checkpoint is written, so they are computed only once.
+    re-reads the written table instead of recomputing the chain. One write
+    job, then a lazy read with the same schema; row counts of the result come
+    from Parquet footers.
     """
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    folder = run_dir(spark, "intermediate")
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
