@@ -20,3 +20,13 @@ def test_run_by_name_passes_parameters(spark, sf01):
         rows_of(lookups.filter_equals(spark, sf01, "Corvana"))
     with pytest.raises(KeyError):
         run(spark, "no_such_job", sf01)
+
+
+def test_command_line_lists_and_writes(spark, sf01, capsys, tmp_path):
+    from forecourt.__main__ import main
+    main(["list"])
+    listed = capsys.readouterr().out.split()
+    assert "filter_equals" in listed and "stream_calls_per_hour" in listed
+    out = str(tmp_path / "rav4")
+    main(["filter_equals", sf01, "--param", "model='RAV4'", "--out", out])
+    assert spark.read.parquet(out).count() == run(spark, "filter_equals", sf01).count()
