@@ -2,8 +2,10 @@
 
 A side is broadcast only when its size is bounded: either by a key promise
 (one row looked up by a unique id) or by a row count checked at run time.
-Beyond the bound, the join falls back to a shuffle join that adaptive
-execution can split when a key is hot.
+Beyond the bound, a join to a table with one row per key is salted (each
+hot key of the large side spreads over many tasks, the small side is
+replicated per salt); other joins fall back to a shuffle join that adaptive
+execution splits when a key is hot.
 """
 
 from __future__ import annotations
