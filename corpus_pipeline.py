@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import language, packing, secrets
+from forecourt.llm import decontamination, language, packing, secrets, similar_documents
+from forecourt.operators.joins import bounded_broadcast
 from forecourt.operators.lineage import materialize
 
 
@@ -15,6 +16,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
             .select(docs.columns))
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of similar ones."""
+    groups = similar_documents.similar_groups(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(bounded_broadcast(materialize(groups)), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of a benchmark item."""
+    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hit = materialize(found.where("n_hit > 0").select("doc_id"))
+    return docs.join(bounded_broadcast(hit), "doc_id", "left_anti").select(docs.columns)
+
+
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
     return (secrets.redact(secrets.find_secrets(docs)).withColumn("n_chars", F.length("text").cast("long"))
@@ -28,6 +42,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("language identification", keep_known_languages),
+    ("similar documents", keep_one_of_each_group),
+    ("benchmark decontamination", drop_benchmark_text),
     ("secret redaction", redact_secrets),
     ("packing", pack_sequences),
 ]
