@@ -94,7 +94,7 @@ def fold_lcase_rtrim(c: Column | str) -> Column:
     case; leading spaces and accents still matter.
     """
     s = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(s, " +$", ""))
+    return F.lower(F.rtrim(s))
 
 
 def narrow(c: Column | str, limit: int = 50) -> Column:
@@ -122,7 +122,7 @@ def like_to_regex(pattern: Column) -> Column:
     """
     quoted = F.replace(pattern, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
     body = F.replace(F.replace(quoted, F.lit("%"), F.lit("\\E.*\\Q")), F.lit("_"), F.lit("\\E.\\Q"))
-    return F.concat(F.lit("(?s)^\\Q"), body, F.lit("\\E$"))
+    return F.concat(F.lit("(?s)^\\Q"), body, F.lit("\\E\\z"))
 
 
 def like_no_escape(c: Column | str, pattern: str | None) -> Column:
@@ -149,5 +149,5 @@ def _like_literal_regex(pattern: str) -> str:
             out.append(".")
         else:
             out.append(re.escape(ch))
-    out.append("$")
+    out.append("\\z")
     return "".join(out)

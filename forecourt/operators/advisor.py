@@ -13,6 +13,8 @@ falling.
 
 from __future__ import annotations
 
+from itertools import count
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -82,13 +84,13 @@ def _cost(chosen: set[str], shapes, n_rows: int, build_weight: float) -> float:
     return total
 
 
-def choose(shapes, n_rows: int, build_weight: float = 1.0, max_steps: int = 20) -> list[tuple]:
+def choose(shapes, n_rows: int, build_weight: float = 1.0) -> list[tuple]:
     """Hill-climb over copy sets, one addition or removal per step."""
     chosen: set[str] = set()
     current = _cost(chosen, shapes, n_rows, build_weight)
     steps = [(0, "start", None, None, None, current, 0.0)]
     by_name = {c.name: c for c in CANDIDATES}
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         best = None
         for c in CANDIDATES:
             trial = chosen ^ {c.name}

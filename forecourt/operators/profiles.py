@@ -91,33 +91,16 @@ def approx_profile_keys(df: DataFrame, candidates: list[list[str]], rsd: float |
                     "max_rows"))
 
 
-def heavy_values(df: DataFrame, column: str, report_share: float = 0.045,
-                 candidate_share: float = 0.03, sample_rows: int = 200_000,
-                 seed: int = 17) -> DataFrame:
-    """Values holding a large share of rows, with their row counts.
-
-    A deterministic sample of about ``sample_rows`` rows nominates candidates
-    whose sampled share reaches ``candidate_share``; at most
-    ``1 / candidate_share`` values can, so the candidate list has a proven
-    size bound and is broadcast. One more pass counts only those candidates
-    exactly. A value with a true share of 5% sampled at 200,000 rows falls
-    below 3% with negligible probability. NULL is a value; case and spaces
-    matter.
+def heavy_values(df: DataFrame, column: str, report_share: float = 0.045) -> DataFrame:
+    """Values holding at least ``report_share`` of all rows, with their row counts.
+
+    One grouped count whose partial results leave each task, so a heavy value
+    costs no more than a rare one. NULL is a value; case and spaces matter.
     """
-    n_total = df.count()
-    if n_total == 0:
-        return df.select(F.col(column), F.lit(0).cast("bigint").alias("est_rows")).limit(0)
-    fraction = min(1.0, sample_rows / n_total)
-    sampled = df.select(column) if fraction >= 1.0 else df.select(column).sample(False, fraction, seed)
-    n_sampled = sampled.count()
-    candidates = (sampled.groupBy(column).agg(F.count(F.lit(1)).alias("_k"))
-                  .where(F.col("_k") >= F.lit(candidate_share * max(n_sampled, 1)))
-                  .select(F.col(column).alias("_cand")))
-    counted = (df.select(column)
-               .join(F.broadcast(candidates), F.col(column).eqNullSafe(F.col("_cand")), "inner")
-               .groupBy("_cand").agg(F.count(F.lit(1)).alias("est_rows")))
-    return (counted.where(F.col("est_rows") >= F.lit(report_share * n_total))
-            .select(F.col("_cand").alias(column), "est_rows"))
+    counted = df.groupBy(column).agg(F.count(F.lit(1)).alias("est_rows"))
+    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    return (counted.join(F.broadcast(total), F.col("est_rows") >= report_share * F.col("_n"))
+            .select(column, "est_rows"))
 
 
 def audit_conversion(df: DataFrame, column: str, max_len: int) -> DataFrame:

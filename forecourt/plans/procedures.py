@@ -24,7 +24,7 @@ PRICES = "SELECT ModelName, InvoicePrice, MSRP FROM inventory_flat"
 ARG = "left(model, 50)"
 # An anchored regex equal to LIKE with no escape character.
 LIKE_REGEX = ("concat('(?s)^\\\\Q', replace(replace(replace(left(model, 50), '\\\\E', "
-              "'\\\\E\\\\\\\\E\\\\Q'), '%', '\\\\E.*\\\\Q'), '_', '\\\\E.\\\\Q'), '\\\\E$')")
+              "'\\\\E\\\\\\\\E\\\\Q'), '%', '\\\\E.*\\\\Q'), '_', '\\\\E.\\\\Q'), '\\\\E\\\\z')")
 
 # name -> (parameters, result columns, body)
 PROCEDURES = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import narrow
@@ -29,18 +29,25 @@ SLOW_CALL_REPORT_SQL = (
     "max(DurationMs) AS max_ms, sum(LogicalReads)::BIGINT AS total_reads FROM calls GROUP BY proc")
 
 
-def call_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 95th and 99th percentile duration per procedure.
+def call_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 95th and 99th percentile duration per procedure.
 
-    Each quantile is a logged duration within 1/``accuracy`` of the wanted
-    rank; the sketches merge per task, so a busy procedure never lands in a
-    single task.
+    Each is a logged duration for which the share of calls that took at most as
+    long is within 0.01 of the wanted one, the closest if there are several. If
+    there is none, it is the shortest duration that reaches the wanted share.
+    Calls are counted per duration first, so a busy procedure stays small.
     """
     calls = calls_with_proc(read_calls(spark, data_dir)).where(F.col("DurationMs").isNotNull())
-    q = F.percentile_approx("DurationMs", [0.5, 0.95, 0.99], accuracy)
-    return (calls.groupBy("proc").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("proc", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
-                    F.col("_q")[2].alias("p99")))
+    by_proc = Window.partitionBy("proc")
+    counted = calls.groupBy("proc", "DurationMs").agg(F.count(F.lit(1)).alias("_k"))
+    shares = counted.withColumn("n", F.sum("_k").over(by_proc)).withColumn(
+        "_share", F.sum("_k").over(by_proc.orderBy("DurationMs")) / F.col("n"))
+    nearest = []
+    for name, q in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+        gap = F.abs(F.col("_share") - q)
+        close = F.struct(gap > 0.01, (gap > 0.01) & (F.col("_share") < q), gap, F.col("DurationMs"))
+        nearest.append(F.min_by("DurationMs", close).alias(name))
+    return shares.groupBy("proc").agg(F.first("n").alias("n"), *nearest)
 
 
 def filter_equals_many(spark: SparkSession, data_dir: str, proc: str = "usp_modelprices") -> DataFrame:

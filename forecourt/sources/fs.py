@@ -7,6 +7,8 @@ with.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -57,10 +59,11 @@ def file_fingerprint(spark: SparkSession, paths: list[str]) -> list[dict]:
     """Name, size and modification time of each file, to identify a source.
 
     Statuses are listed once per parent folder rather than fetched file by
-    file, so a table of many files costs one listing per folder.
+    file, so a table of many files costs one listing per folder. ``paths`` are
+    encoded as URIs, the form in which Spark names its input files.
     """
     by_parent: dict[str, set[str]] = {}
-    for p in paths:
+    for p in map(unquote, paths):
         parent, _, name = p.rstrip("/").rpartition("/")
         by_parent.setdefault(parent, set()).add(name)
     out = []

@@ -24,11 +24,13 @@ from forecourt.sources.tables import SCHEMAS
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    """A stream of the Parquet files of ``table`` in ``source_dir``, in landing order."""
+    """A stream of the Parquet files of ``table`` in ``source_dir``, in landing order.
+
+    The table may be single files or folders of part files.
+    """
     return (spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .parquet(source_dir))
+            .parquet(f"{source_dir}/{table}*.parquet"))
 
 
 COMMIT_MARKER = "_COMMITTED"

@@ -45,6 +45,9 @@ def test_quantiles_are_logged_values_near_their_rank(spark, sf01, duck):
             below = sum(1 for x in values if x < v) / len(values)
             at_most = sum(1 for x in values if x <= v) / len(values)
             assert below - 0.01 <= q <= at_most + 0.01
+            shares = [sum(1 for x in values if x <= w) / len(values) for w in set(values)]
+            if any(abs(share - q) <= 0.01 for share in shares):
+                assert abs(at_most - q) <= 0.01
 
 
 def test_like_counts_match_brute_force(spark):
