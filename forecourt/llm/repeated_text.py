@@ -8,9 +8,11 @@ side stand next to each other, and two levels of one size become one of the
 next. Suffixes are sorted by a hash of their first ``HEAD`` bytes, which puts
 equal ones together as their text would.
 
-Only strings around repeated suffixes are then hashed whole, and each one that
-has an earlier occurrence is removed. Equal texts skip all this: every one
-after the first is removed as a whole.
+The strings that share a sampled suffix form a stretch. Stretches around
+repeated suffixes are hashed whole, and each one with an earlier equal is
+removed. Single strings are hashed only in new stretches whose suffix also
+stands in a different stretch, as around an edit. Equal texts skip all this:
+every one after the first is removed as a whole.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.texts import SpanHashes, pieces
@@ -33,6 +35,8 @@ OFFSETS = LENGTH - HEAD + 1
 # Short strings whose hashes choose the suffix; HEAD modulo OFFSETS keeps the sample sparse.
 CHOOSER = HEAD % OFFSETS
 BATCHES = 2
+# Rows of one hash are first compared in so many groups, so a frequent one is spread over tasks.
+GROUPS = 64
 
 
 def sampled_suffixes(data: np.ndarray, ends: np.ndarray, hashes: SpanHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -80,14 +84,28 @@ def suffix_array(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sample, "head long, doc_id long")
 
 
+def with_neighbours(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Mark rows with an equal ``key`` before them in ``earlier``, and before or after them in ``met``.
+
+    Rows are compared within groups of documents, then the first of each group
+    with one another, so no task receives all rows of a frequent key.
+    """
+    def beside(step: int) -> Column:
+        return F.lag(key, step).over(Window.partitionBy(key, "_group").orderBy(*order)).isNotNull()
+
+    grouped = rows.withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).cast("int")).select(
+        "*", beside(1).alias("_before"), beside(-1).alias("_after"))
+    firsts = grouped.withColumn("_group", F.when(F.col("_before"), F.col("_group")).otherwise(-1))
+    return firsts.select(*rows.columns, (F.col("_before") | beside(1)).alias("earlier"),
+                         (F.col("_before") | F.col("_after") | beside(1) | beside(-1)).alias("met"))
+
+
 def merge_scan(*levels: DataFrame) -> DataFrame:
     """Merge sorted suffix arrays and mark in ``met`` the suffixes with an equal neighbour."""
     merged = levels[0].select("head", "doc_id")
     for level in levels[1:]:
         merged = merged.union(level.select("head", "doc_id"))
-    order = Window.partitionBy("head").orderBy("doc_id")
-    equal = F.lag("head").over(order).isNotNull() | F.lead("head").over(order).isNotNull()
-    return merged.withColumn("met", equal)
+    return with_neighbours(merged, "head", "doc_id").drop("earlier")
 
 
 class SuffixLevels:
@@ -120,43 +138,76 @@ class SuffixLevels:
         return rows.groupBy("doc_id").agg(F.collect_set("head").alias("heads"))
 
 
-def _strings(documents: DataFrame) -> DataFrame:
-    """Hash and place of every string around the repeated ``heads`` of a document."""
+def _stretches(documents: DataFrame) -> DataFrame:
+    """Hash and place of every stretch around the repeated ``heads`` of a document."""
 
-    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             heads = batch.column(2)
             for first, data, ends in pieces(batch.column(1)):
                 hashes = SpanHashes(data)
                 starts, suffixes = sampled_suffixes(data, ends, hashes)
+                new = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(suffixes, prepend=-1) != 0))
+                last = starts[np.append(new[1:], len(starts))[:len(new)] - 1]
+                starts, suffixes = starts[new], suffixes[new]
                 known = np.sort(heads.slice(first, len(ends) - 1).flatten().to_numpy().view(np.uint64))
                 own = hashes(suffixes, suffixes + HEAD)
-                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                starts = starts[known[at] == own]
+                kept = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
+                starts, last = starts[kept], last[kept]
                 rows = _rows_of(starts, ends)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(own[kept].view(np.int64)), pa.array(hashes(starts, last + LENGTH).view(np.int64)),
+                    pa.array(ids[first + rows]), pa.array((starts - ends[rows]).astype(np.int32)),
+                    pa.array((last + LENGTH - ends[rows]).astype(np.int32))],
+                    ["head", "stretch", "doc_id", "begin", "end"])
+
+    return documents.mapInArrow(hash_stretches, "head long, stretch long, doc_id long, begin int, end int")
+
+
+def _strings(documents: DataFrame) -> DataFrame:
+    """Hash and place of every string of ``LENGTH`` bytes in the ``spans`` of a document."""
+
+    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            spans = batch.column(2)
+            for first, data, ends in pieces(batch.column(1)):
+                hashes = SpanHashes(data)
+                wanted = spans.slice(first, len(ends) - 1)
+                rows = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+                begin, end = (column.to_numpy().astype(np.int64) for column in wanted.flatten().flatten())
+                counts = end - begin - LENGTH + 1
+                within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                rows, places = np.repeat(rows, counts), np.repeat(begin, counts) + within
+                starts = ends[rows] + places
                 yield pa.RecordBatch.from_arrays([
                     pa.array(hashes(starts, starts + LENGTH).view(np.int64)), pa.array(ids[first + rows]),
-                    pa.array((starts - ends[rows]).astype(np.int32))], ["string", "doc_id", "start"])
+                    pa.array(places.astype(np.int32))], ["string", "doc_id", "begin"])
 
-    return documents.mapInArrow(hash_strings, "string long, doc_id long, start int")
+    return documents.mapInArrow(hash_strings, "string long, doc_id long, begin int")
 
 
-def _spans(starts: DataFrame) -> DataFrame:
-    """Merge the strings at the sorted ``starts`` of a document into runs of removed bytes."""
+def _merged(spans: DataFrame) -> DataFrame:
+    """Merge the ``spans`` of a document, sorted by begin, where they touch or overlap."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             begins, ends = [], []
-            for value in batch.column(1):
-                places = np.array(value.as_py())
-                gap = np.flatnonzero(np.diff(places) > LENGTH)
-                begins.append(places[np.append(0, gap + 1)])
-                ends.append(places[np.append(gap, len(places) - 1)] + LENGTH)
+            for row in range(batch.num_rows):
+                begin, end = (column.to_numpy() for column in batch.column(1).slice(row, 1).flatten().flatten())
+                reach = np.maximum.accumulate(end)
+                gap = np.flatnonzero(begin[1:] > reach[:-1])
+                begins.append(begin[np.append(0, gap + 1)])
+                ends.append(reach[np.append(gap, len(reach) - 1)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(begins, pa.list_(pa.int32())),
                                               pa.array(ends, pa.list_(pa.int32()))], ["doc_id", "begins", "ends"])
 
-    return starts.mapInArrow(merge, "doc_id long, begins array<int>, ends array<int>")
+    return spans.mapInArrow(merge, "doc_id long, begins array<int>, ends array<int>")
+
+
+def _spans_by_document(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
 
 def repeated_spans(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -177,12 +228,17 @@ def repeated_spans(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     for i in range(batches):
         family.add(suffix_array(single.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i)))
     heads = materialize(family.repeated_heads())
-    strings = _strings(single.join(bounded_broadcast(heads), "doc_id").select("doc_id", "text", "heads"))
-    earlier = Window.partitionBy("string").orderBy("doc_id", "start")
-    repeated = (strings.withColumn("before", F.lag("doc_id").over(earlier)).where("before is not null")
-                .groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts")))
+    stretches = materialize(with_neighbours(
+        _stretches(single.join(bounded_broadcast(heads), "doc_id").select("doc_id", "text", "heads")),
+        "stretch", "doc_id", "begin").select("head", "doc_id", "begin", "end", "earlier"))
+    new = with_neighbours(stretches.where("not earlier").drop("earlier"), "head", "doc_id", "begin").where("met")
+    mixed = materialize(_spans_by_document(new))
+    strings = _strings(single.join(bounded_broadcast(mixed), "doc_id").select("doc_id", "text", "spans"))
+    repeated = (with_neighbours(strings, "string", "doc_id", "begin").where("earlier")
+                .select("doc_id", "begin", (F.col("begin") + LENGTH).alias("end")))
+    removed = stretches.where("earlier").select("doc_id", "begin", "end").union(repeated)
     whole = copies.select("doc_id", F.array(F.lit(0)).alias("begins"), F.array("n").alias("ends"))
-    return _spans(repeated).union(whole)
+    return _merged(_spans_by_document(removed)).union(whole)
 
 
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
