@@ -1,7 +1,7 @@
 """Streaming readers and the durable sinks the stream jobs write to.
 
 Sources are folders of Parquet files that grow as files land; files are
-taken oldest first, ``max_files`` per micro-batch. Every job keeps its
+taken oldest first, up to ``max_bytes`` of them per micro-batch. Every job keeps its
 progress in a checkpoint folder, so a stopped job resumes where it left off.
 Sinks are made idempotent per micro-batch without deleting anything: a batch
 writes into a fresh attempt folder under its own ``batch=<id>`` folder and
@@ -23,13 +23,17 @@ from forecourt.sources import fs
 from forecourt.sources.tables import SCHEMAS
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int = 1) -> DataFrame:
+BATCH_BYTES = 16 << 30
+
+
+def read_stream(spark: SparkSession, source_dir: str, table: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the Parquet files of ``table`` in ``source_dir``, in landing order.
 
-    The table may be single files or folders of part files.
+    The table may be single files or folders of part files. A micro-batch takes
+    many small files at once, so work done per batch is not repeated per file.
     """
     return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", max_files)
+            .option("maxBytesPerTrigger", max_bytes)
             .parquet(f"{source_dir}/{table}*.parquet"))
 
 

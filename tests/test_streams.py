@@ -70,7 +70,7 @@ def test_change_feed_survives_restarts(spark, sf01, duck):
         _land(staged, feed, "inventory_changes", upto)
         table = changes.ChangeFeedTable(base, work)
         table.add_view("model_color", lambda t: aggregates.count_by_model_color(t, colors))
-        table.run(read_stream(spark, feed, "inventory_changes"))
+        table.run(read_stream(spark, feed, "inventory_changes", max_bytes=1))
         if upto == 3:
             assert table.compact() == 2
     assert table.applied_batches() == [0, 1, 2, 3]
@@ -93,7 +93,7 @@ def test_call_counts_survive_restarts(spark, sf01, duck):
     staged = _split_into_files(os.path.join(sf01, "proc_calls.parquet"), aside, "proc_calls", 3)
     for upto in (1, 2, 3):
         _land(staged, feed, "proc_calls", upto)
-        result = complete_aggregate(call_streams.calls_per_hour(read_stream(spark, feed, "proc_calls")),
+        result = complete_aggregate(call_streams.calls_per_hour(read_stream(spark, feed, "proc_calls", max_bytes=1)),
                                     work, call_streams.CALLS_PER_HOUR_SCHEMA, "calls_per_hour")
     assert_same(result, duck, streams.STREAM_CALLS_PER_HOUR_SQL)
 
@@ -122,7 +122,7 @@ def test_live_counts_survive_restarts(spark, sf01, duck):
     for upto in (1, 2, 3, 3):
         _land(staged, feed, "inventory_changes", upto)
         live = LiveGroupCounts(stored, work)
-        live.run(read_stream(spark, feed, "inventory_changes"))
+        live.run(read_stream(spark, feed, "inventory_changes", max_bytes=1))
         if upto == 2:
             live.compact()
     counts = live.counts()
@@ -179,3 +179,18 @@ def test_a_replayed_batch_keeps_its_first_output(spark):
     write_batch(spark.createDataFrame([(2,)], schema), root, 0)
     assert committed_batches(spark, root) == [0]
     assert [r[0] for r in read_batches(spark, root, schema).collect()] == [1]
+
+
+def test_small_files_share_a_batch(spark, sf01):
+    root = tempfile.mkdtemp(prefix="feed-")
+    aside, feed = (os.path.join(root, n) for n in ("aside", "feed"))
+    for d in (aside, feed):
+        os.makedirs(d)
+    staged = _split_into_files(os.path.join(sf01, "inventory_changes.parquet"), aside, "inventory_changes", 12)
+    _land(staged, feed, "inventory_changes", 12)
+    work = os.path.join(root, "work")
+    table = changes.ChangeFeedTable(read_inventory(spark, sf01), work)
+    table.run(read_stream(spark, feed, "inventory_changes"))
+    offsets = [os.path.join(path, name) for path, _, names in os.walk(work) for name in names
+               if os.path.basename(path) == "commits" and name.isdigit()]
+    assert len(offsets) == 1
