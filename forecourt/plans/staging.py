@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import aggregates
+from forecourt.operators.lineage import materialize
 from forecourt.operators.staging import StagedColumn, scoped_stage, session_stage
 from forecourt.plans.reports import COUNT_BY_MODEL_COLOR_PROPER_SQL, COUNT_BY_MODEL_COLOR_SQL
 from forecourt.session import run_dir
@@ -22,12 +23,12 @@ STAGED_TOTALS = [
 def stage_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts staged into a typed table that lives for one batch.
 
-    The checks run while the batch holds the table; the frame returned after
-    the batch reads the same typed rows again from their lineage.
+    The rows are read back from the staged table and written before the batch
+    ends, so the result holds what was staged and computes nothing again.
     """
     counts = aggregates.count_by_model_color(read_inventory(spark, data_dir), read_colors(spark, data_dir))
     with scoped_stage(counts, STAGED_TOTALS) as staged:
-        result = staged
+        result = materialize(staged)
     return result
 
 

@@ -33,8 +33,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file; fails if ``path`` exists."""
     fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

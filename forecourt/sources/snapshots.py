@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,12 @@ class Snapshot:
     version: int
     path: str
     source: str
+    uid: str
 
     @property
     def snapshot_id(self) -> str:
-        return f"{self.table}@v{self.version}"
+        """Unique to one write, also among stores that hold tables of the same name."""
+        return f"{self.table}@v{self.version}-{self.uid}"
 
 
 def source_id(spark: SparkSession, df: DataFrame) -> str:
@@ -66,7 +69,7 @@ class SnapshotStore:
     def snapshot(self, table: str, version: int) -> Snapshot:
         path = f"{self._table_dir(table)}/v{version:06d}"
         meta = json.loads(fs.read_text(self.spark, f"{path}/{MANIFEST}"))
-        return Snapshot(table, version, path, meta.get("source", ""))
+        return Snapshot(table, version, path, meta.get("source", ""), meta["uid"])
 
     def write(self, df: DataFrame, table: str, source: str,
               partition_by: list[str] | None = None,
@@ -84,11 +87,11 @@ class SnapshotStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        meta = {"table": table, "version": version, "source": source,
+        meta = {"table": table, "version": version, "source": source, "uid": uuid.uuid4().hex,
                 "schema": df.schema.json(), "written_at": time.time()}
         meta.update(extra or {})
         fs.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(meta))
-        return Snapshot(table, version, path, source)
+        return Snapshot(table, version, path, source, meta["uid"])
 
     def register_external(self, table: str, location: str, schema: T.StructType,
                           source: str) -> Snapshot:
@@ -105,10 +108,11 @@ class SnapshotStore:
         taken = [int(n[1:]) for n in vs if n.startswith("v") and n[1:].isdigit()]
         version = (max(taken) + 1) if taken else 0
         path = f"{self._table_dir(table)}/v{version:06d}"
-        meta = {"table": table, "version": version, "source": source, "written_at": time.time()}
+        meta = {"table": table, "version": version, "source": source, "uid": uuid.uuid4().hex,
+                "written_at": time.time()}
         meta.update(fields)
         fs.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(meta))
-        return Snapshot(table, version, path, source)
+        return Snapshot(table, version, path, source, meta["uid"])
 
     def meta(self, snap: Snapshot) -> dict:
         return json.loads(fs.read_text(self.spark, f"{snap.path}/{MANIFEST}"))

@@ -206,3 +206,13 @@ def test_ordered_copy_reads_fewer_rows_than_the_table(spark, sf01):
     finally:
         spark.conf.set(key, previous)
     assert ordered < plain / 2
+
+
+def test_copy_of_another_store_is_refused(spark, sf01):
+    store, snap = copies.skewed_snapshot(spark, sf01, "own-store-test")
+    _, other = copies.skewed_snapshot(spark, sf01, "other-store-test")
+    copy = layouts.write_split_copy(store, "by_sold", store.read_snapshot(other, INVENTORY_SCHEMA),
+                                    ["Sold"], [], other.snapshot_id)
+    assert other.version == snap.version
+    with pytest.raises(layouts.StaleCopyError):
+        copies.sold_models_via_copy(store, snap, copy)
