@@ -3,8 +3,9 @@
 Each candidate copy serves some lookup shapes: a copy ordered by model lets
 an equality lookup on the model read only matching rows, one split by the
 sold flag lets a count by flag read one folder, and so on. The rows a call
-reads are estimated from the data itself: a served call reads about the rows
-it returns, an unserved one scans the table. The per-shape totals come from
+reads are estimated from the data itself: a served call reads the rows that
+match it, an unserved one scans the table. A copy serves only lookups whose
+columns it holds. The per-shape totals come from
 replaying every distinct call on Spark; the search itself runs over that
 small table (shapes by candidates), adding or removing one copy at a time
 while the estimated rows read, plus the rows each copy costs to write, keep
@@ -13,9 +14,8 @@ falling.
 
 from __future__ import annotations
 
-from itertools import count
-
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,6 @@ CANDIDATES = (
     Candidate("by_model_upper", "ordered", ("upper(ModelName)",), 4, frozenset({"filter_upper"})),
     Candidate("by_id", "ordered", ("InventoryFlatID",), 2, frozenset({"lookup_id", "lookup_id_minus"})),
     Candidate("by_sold", "split", ("Sold",), 3, frozenset({"count_sold_parameter"})),
-    Candidate("by_model_color", "split", ("ModelName", "ColorCode"), 3, _MODEL_EQUALITY),
 )
 
 RESULT_SCHEMA = T.StructType([
@@ -65,11 +64,11 @@ def shape_workload(calls_rows: DataFrame, n_rows: int) -> list[tuple[str, int, f
     shape_of = F.lit(None).cast("string")
     for proc, shape in PROC_SHAPES.items():
         shape_of = F.when(F.col("proc") == F.lit(proc), F.lit(shape)).otherwise(shape_of)
-    agg = (calls_rows.where(F.col("rows_returned").isNotNull())
+    agg = (calls_rows.where(F.col("rows_read").isNotNull())
            .groupBy(shape_of.alias("shape"))
            .agg(F.count(F.lit(1)).alias("calls"),
-                F.sum(F.col("rows_returned").cast("double")).alias("returned")))
-    return [(r["shape"], r["calls"], float(r["calls"]) * n_rows, float(r["returned"] or 0.0))
+                F.sum(F.col("rows_read").cast("double")).alias("read")))
+    return [(r["shape"], r["calls"], float(r["calls"]) * n_rows, float(r["read"] or 0.0))
             for r in agg.collect()]
 
 

@@ -41,26 +41,27 @@ def profile_keys(df: DataFrame, candidates: list[list[str]]) -> DataFrame:
     candidate in a single pass (partial aggregation keeps hot values cheap);
     a second, tiny aggregation turns the counts into n_values, avg_rows and
     max_rows per candidate. NULL counts as a value and '' stays distinct.
+    Candidates of the same columns in another order share one grouping set.
     """
     columns = sorted({c for cand in candidates for c in cand})
-    sets = [list(c) for c in candidates]
+    sets = [list(c) for c in {frozenset(cand): cand for cand in candidates}.values()]
     grouped = df.groupingSets(sets, *columns).agg(
         F.count(F.lit(1)).alias("_rows"), F.grouping_id(*columns).alias("_gid"))
-    gid_to_key = {}
+    gid_to_keys: dict[int, list[str]] = {}
     for cand in candidates:
         gid = 0
         for i, c in enumerate(columns):
             if c not in cand:
                 gid |= 1 << (len(columns) - 1 - i)
-        gid_to_key[gid] = _key_name(cand)
-    key = F.lit(None).cast("string")
-    for gid, name in gid_to_key.items():
-        key = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(key)
-    stats = (grouped.groupBy(key.alias("key"))
+        gid_to_keys.setdefault(gid, []).append(_key_name(cand))
+    keys = F.lit(None).cast("array<string>")
+    for gid, names in gid_to_keys.items():
+        keys = F.when(F.col("_gid") == gid, F.array(*map(F.lit, names))).otherwise(keys)
+    stats = (grouped.groupBy("_gid")
              .agg(F.count(F.lit(1)).alias("n_values"),
                   F.sum("_rows").alias("_total"),
                   F.max("_rows").alias("max_rows")))
-    return stats.select("key", "n_values",
+    return stats.select(F.explode(keys).alias("key"), "n_values",
                         (F.col("_total") / F.col("n_values")).alias("avg_rows"), "max_rows")
 
 

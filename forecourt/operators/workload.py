@@ -243,3 +243,19 @@ def call_rows_returned(calls: DataFrame, vehicles: DataFrame) -> DataFrame:
             .when((F.col("shape") == "filter_optional_isnull") & F.col("model_arg").isNull(), with_model)
             .otherwise(F.coalesce(F.col("n_rows"), F.lit(0))))
     return joined.select("CallID", "proc", rows.cast("bigint").alias("rows_returned"))
+
+
+def call_rows_read(calls: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Rows that match each logged call, which a fitting copy has to read.
+
+    They are the rows the call returns, but for counts by the sold flag, which
+    return one row per model and read every vehicle with the flag.
+    """
+    counts_by_flag = F.col("proc").isin(*[p for p, shape in PROC_SHAPES.items() if shape == "count_sold_parameter"])
+    by_flag = F.coalesce(counts_by_flag, F.lit(False))
+    flags = vehicles.where("Sold is not null").groupBy("Sold").agg(F.count(F.lit(1)).alias("n"))
+    counted = (calls.where(by_flag).select("CallID", "proc", (F.col("SoldArg") != 0).alias("Sold"))
+               .join(F.broadcast(flags), "Sold", "left")  # two rows at most
+               .select("CallID", "proc", F.coalesce("n", F.lit(0)).alias("rows_read")))
+    returned = call_rows_returned(calls.where(~by_flag), vehicles)
+    return returned.withColumnRenamed("rows_returned", "rows_read").union(counted)

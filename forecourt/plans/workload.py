@@ -153,6 +153,6 @@ def choose_copy_keys(spark: SparkSession, data_dir: str, build_weight: float = 1
     vehicles = read_inventory(spark, data_dir)
     calls = calls_with_proc(read_calls(spark, data_dir))
     n_rows = vehicles.count()
-    shapes = advisor.shape_workload(workload.call_rows_returned(calls, vehicles), n_rows)
+    shapes = advisor.shape_workload(workload.call_rows_read(calls, vehicles), n_rows)
     steps = advisor.choose(shapes, n_rows, build_weight)
     return spark.createDataFrame(steps, advisor.RESULT_SCHEMA)

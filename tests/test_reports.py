@@ -139,3 +139,10 @@ def test_approx_profile_keys_within_tolerance(spark, sf01, duck, rsd):
         assert abs(got[k]["n_values"] - w[1]) <= 0.05 * w[1]
         assert got[k]["max_rows"] == w[3]
         assert abs(got[k]["avg_rows"] - n_rows / got[k]["n_values"]) < 1e-9
+
+
+def test_profile_keys_gives_a_row_for_each_order_of_the_columns(spark):
+    from forecourt.operators import profiles
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "x string, y int")
+    got = {tuple(r) for r in profiles.profile_keys(df, [["x", "y"], ["y", "x"], ["x"]]).collect()}
+    assert got == {("x,y", 2, 1.5, 2), ("y,x", 2, 1.5, 2), ("x", 2, 1.5, 2)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import workload
+from forecourt.operators import advisor, workload
 from forecourt.plans import workload as plans
 from tests.conftest import assert_same, duck_for, rows_of
 
@@ -75,7 +75,22 @@ def test_copy_choice_only_improves(spark, sf01):
     costs = [s["rows_read"] for s in steps]
     assert all(b < a for a, b in zip(costs, costs[1:]))
     chosen = [s["copy"] for s in steps if s["action"] == "add"]
-    assert "by_model" in chosen or "by_model_color" in chosen
+    assert "by_model" in chosen
+
+
+def test_copy_choice_for_a_small_workload():
+    shapes = [("filter_equals", 10, 10_000.0, 50.0), ("count_sold_parameter", 1, 1_000.0, 600.0),
+              ("lookup_id", 0, 0.0, 0.0)]
+    steps = advisor.choose(shapes, 1_000)
+    assert [(s[1], s[2]) for s in steps] == [("start", None), ("add", "by_model"), ("add", "by_sold")]
+
+
+def test_counts_by_flag_read_all_vehicles_with_the_flag(spark):
+    vehicles = spark.createDataFrame([(i, "RAV4", i < 7) for i in range(10)],
+                                     "InventoryFlatID long, ModelName string, Sold boolean")
+    calls = spark.createDataFrame([(1, "usp_soldbymodel", None, None, 1), (2, "usp_modelprices", "RAV4", None, None)],
+                                  "CallID long, proc string, ModelArg string, IdArg long, SoldArg int")
+    assert {r.CallID: r.rows_read for r in workload.call_rows_read(calls, vehicles).collect()} == {1: 7, 2: 10}
 
 
 def test_copy_choice_respects_build_cost(spark, sf01):
@@ -86,12 +101,11 @@ def test_copy_choice_respects_build_cost(spark, sf01):
 def test_copy_choice_is_a_local_optimum(spark, sf01):
     from itertools import combinations
 
-    from forecourt.operators import advisor
     from forecourt.sources.ingest import calls_with_proc
     from forecourt.sources.tables import read_calls, read_inventory
     vehicles = read_inventory(spark, sf01)
     n_rows = vehicles.count()
-    rows = workload.call_rows_returned(calls_with_proc(read_calls(spark, sf01)), vehicles)
+    rows = workload.call_rows_read(calls_with_proc(read_calls(spark, sf01)), vehicles)
     shapes = advisor.shape_workload(rows, n_rows)
     steps = advisor.choose(shapes, n_rows)
     chosen = set()
