@@ -23,11 +23,14 @@ FEATURES = 4096
 CENTROIDS = 4
 # Texts per language the centroids are clustered from; document frequencies use all labelled texts.
 SAMPLE_PER_LANGUAGE = 1000
-# A text is rejected above this many times the distance of the most distant sampled texts.
+# A text is rejected when its cosine is so many times below that of the most distant sampled texts.
 REJECTION_MARGIN = 1.15
 REJECTION_QUANTILE = 0.999
-# With fewer sampled texts of its length, a text is not rejected for its distance.
+# A language with fewer sampled texts of a length takes the limit that frequent languages show there.
 LEAST_TEXTS_PER_LENGTH = 30
+LENGTH_CLASSES = 11
+# Parts of a sample that are each measured by centroids of the other parts.
+FOLDS = 5
 UNKNOWN = "und"
 
 # Letters keep their (lower-case) byte, all other ASCII counts as a space.
@@ -92,11 +95,48 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 def length_class(n_features: np.ndarray) -> np.ndarray:
     """Short texts are far from any centroid, so limits hold per power of two of the length."""
-    return np.minimum(np.log2(np.maximum(n_features, 1)).astype(int), 10)
+    return np.minimum(np.log2(np.maximum(n_features, 1)).astype(int), LENGTH_CLASSES - 1)
+
+
+def held_out_distances(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Distance of each text to centroids learned without it; a single text has none (NaN)."""
+    distances = np.full(len(vectors), np.nan)
+    fold = np.arange(len(vectors)) % FOLDS
+    for i in range(min(FOLDS, len(vectors)) if len(vectors) > 1 else 0):
+        centroids = cluster(vectors[fold != i], k)
+        distances[fold == i] = 1.0 - (vectors[fold == i] @ centroids.T).max(axis=1)
+    return distances
+
+
+def distance_limits(distances: list[np.ndarray], lengths: list[np.ndarray]) -> np.ndarray:
+    """Largest accepted distance per language and length class, from the sampled texts of each language.
+
+    Where a language has too few texts of a length, the texts of all frequent
+    languages count, and where these have none, those of the next shorter
+    length. If no distance is known at all, nothing is too far.
+    """
+    known = [~np.isnan(d) for d in distances]
+    distances = [d[k] for d, k in zip(distances, known, strict=True)]
+    lengths = [n[k] for n, k in zip(lengths, known, strict=True)]
+    if not sum(map(len, distances)):
+        return np.ones((len(distances), LENGTH_CLASSES))
+    frequent = [i for i, d in enumerate(distances) if len(d) >= LEAST_TEXTS_PER_LENGTH] or range(len(distances))
+    all_distances = np.concatenate([distances[i] for i in frequent])
+    all_lengths = np.concatenate([lengths[i] for i in frequent])
+    limits, shared = np.zeros((len(distances), LENGTH_CLASSES)), 0.0
+    for c in range(LENGTH_CLASSES):
+        if np.any(all_lengths == c):
+            shared = np.quantile(all_distances[all_lengths == c], REJECTION_QUANTILE)
+        for i, (d, n) in enumerate(zip(distances, lengths, strict=True)):
+            enough = np.count_nonzero(n == c) >= LEAST_TEXTS_PER_LENGTH
+            limits[i, c] = np.quantile(d[n == c], REJECTION_QUANTILE) if enough else shared
+    # The limit of a length never undercuts that of longer texts, which lie closer.
+    limits = np.maximum.accumulate(limits[:, ::-1], axis=1)[:, ::-1]
+    return 1.0 - (1.0 - limits) / REJECTION_MARGIN
 
 
 class LanguageModel:
-    """Centroids with their languages, feature weights and distance limits per length."""
+    """Centroids with their languages, feature weights and distance limits per language and length."""
 
     def __init__(self, languages: list[str], centroids: np.ndarray, owners: np.ndarray,
                  weights: np.ndarray, limits: np.ndarray):
@@ -108,7 +148,8 @@ class LanguageModel:
         cosines = normalised(counts, self.weights) @ self.centroids.T
         best = cosines.argmax(axis=1)
         cosine = np.clip(cosines[np.arange(len(best)), best], 0.0, 1.0)
-        return self.owners[best], cosine, 1.0 - cosine > self.limits[length_class(counts.sum(axis=1))]
+        owner = self.owners[best]
+        return owner, cosine, 1.0 - cosine > self.limits[owner, length_class(counts.sum(axis=1))]
 
 
 def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
@@ -137,22 +178,18 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
             vectors.append(normalised(counts, weights))
             sizes.append(counts.sum(axis=1))
         vectors, sizes = np.vstack(vectors), length_class(np.concatenate(sizes))
-        centroids = cluster(vectors, centroids_per_language)
-        distances = 1.0 - (vectors @ centroids.T).max(axis=1)
-        enough = [np.count_nonzero(sizes == c) >= LEAST_TEXTS_PER_LENGTH for c in range(11)]
-        limits = [float(np.quantile(distances[sizes == c], REJECTION_QUANTILE)) if enough[c] else 1.0
-                  for c in range(11)]
-        return pa.table({"lang": [key[0].as_py()] * len(centroids),
-                         "centroid": [c.tobytes() for c in centroids], "limits": [limits] * len(centroids)})
+        return pa.table({"lang": [key[0].as_py()],
+                         "centroids": [cluster(vectors, centroids_per_language).tobytes()],
+                         "distances": [held_out_distances(vectors, centroids_per_language)], "lengths": [sizes]})
 
     rows = sorted(sample.groupBy("lang").applyInArrow(
-        learn, "lang string, centroid binary, limits array<double>").collect())
-    languages = sorted({row.lang for row in rows})
-    centroids = np.stack([np.frombuffer(row.centroid, np.float32) for row in rows])
-    owners = np.array([languages.index(row.lang) for row in rows])
-    # The limit of a length never undercuts that of longer texts, which lie closer.
-    limits = np.maximum.accumulate(np.max([row.limits for row in rows], axis=0)[::-1])[::-1]
-    return LanguageModel(languages, centroids, owners, weights, limits * REJECTION_MARGIN)
+        learn, "lang string, centroids binary, distances array<double>, lengths array<long>").collect(),
+        key=lambda row: row.lang)
+    centroids = [np.frombuffer(row.centroids, np.float32).reshape(-1, FEATURES) for row in rows]
+    owners = np.repeat(np.arange(len(rows)), [len(c) for c in centroids])
+    limits = distance_limits([np.array(row.distances, float) for row in rows],
+                             [np.array(row.lengths) for row in rows])
+    return LanguageModel([row.lang for row in rows], np.vstack(centroids), owners, weights, limits)
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

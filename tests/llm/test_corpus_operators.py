@@ -216,6 +216,24 @@ def test_languages_of_unseen_texts(spark, sf01):
         ("und", 0.0, True)}
 
 
+def test_unseen_language_is_rejected_beside_a_rare_label(spark):
+    # Made-up languages, each with letters of its own; one has two labelled texts only.
+    rng = random.Random(2)
+
+    def write(letters, n_words):
+        return " ".join("".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(n_words))
+
+    labelled = [(write(letters, 400), lang) for letters, lang, n in
+                (("abcde", "a", 60), ("fghij", "b", 60), ("klmno", "rare", 2)) for _ in range(n)]
+    model = language.fit(spark.createDataFrame(
+        [(i, *row) for i, row in enumerate(labelled)], "doc_id long, text string, lang string"))
+    unseen = [(write(letters, 400), known) for letters, known in
+              (("abcde", "a"), ("fghij", "b"), ("klmno", "rare"), ("uvwxyz", None), ("pqrst", None)) for _ in range(5)]
+    found = language.identify(spark.createDataFrame(unseen, "text string, known string"), model).collect()
+    assert [r.rejected for r in found] == [r.known is None for r in found]
+    assert all(r.lang_pred == r.known for r in found if r.known)
+
+
 def test_chain_learns_from_earlier_categories():
     rng = np.random.default_rng(0)
     held = (rng.random((600, 4)) < 0.3).astype(float)
