@@ -30,7 +30,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# An equals sign belongs to a string only as padding at its end; elsewhere it parts a name from its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/_=-]))?")
 # Alphabets from narrow to wide: a string is read in the first that holds all its characters.
 ENCODINGS = {
     "base16": "0123456789abcdef",
@@ -123,7 +124,7 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple]:
     found = []
     for match in CANDIDATE.finditer(text):
         token = match[0].rstrip("=")
-        encoding = infer_encoding(token) if len(token) >= 20 and any(map(str.isdigit, token)) else None
+        encoding = infer_encoding(token)
         p = randomness(token, encoding) if encoding else 0.0
         if p >= LEAST_P:
             start, end = match.span()

@@ -182,6 +182,20 @@ def test_secrets_and_redaction(spark, no_documents):
     assert secrets.find_secrets(no_documents).count() == 0
 
 
+def test_values_behind_any_name_are_tested_by_themselves(spark):
+    # Made-up keys.
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(secrets.ENCODINGS["base62"], k=40)) for _ in range(60)]
+    texts = [f"AWS_SECRET_ACCESS_KEY={key}" for key in keys[:30]] + [f"/get?sig={key}==&x=1" for key in keys[30:]]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [r.text for r in secrets.redact(secrets.find_secrets(documents)).orderBy("doc_id").collect()]
+    assert kept[:30].count("AWS_SECRET_ACCESS_KEY=[secret]") > 22
+    assert kept[30:].count("/get?sig=[secret]&x=1") > 22
+    short = ["".join(rng.choices(secrets.ENCODINGS["base62"], k=20)) for _ in range(2000)]
+    without_digit = [key for key in short if key.isalpha()]
+    assert sum(bool(secrets.candidates(key, [])) for key in without_digit) > 0.9 * len(without_digit) > 20
+
+
 def test_quality_counts(documents, rows, no_documents):
     def measure(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
