@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import bounded_broadcast
+from forecourt.operators.joins import WIDE_BROADCAST_ROW_LIMIT, bounded_broadcast
 from forecourt.operators.lineage import materialize
 
 WINDOW = 10
@@ -137,45 +137,99 @@ def exact_matches(documents: DataFrame, index: Index, size: int = WINDOW) -> Dat
     return texts.select("doc_id", "s.item_id", places.alias("places")).where(F.size("places") > 0)
 
 
-def near_matches(index: Index, within: int = 2 * WINDOW, rarest: int = 3) -> DataFrame:
-    """Documents that hold the rarest terms of an item close together, in any order.
+def _rare_terms(index: Index, size: int, rarest: int) -> DataFrame:
+    """Per window of an item its ``rarest`` different terms that stand in documents: (item, terms).
 
-    Returns (doc_id, item_id, start) with the first word from which all of the
-    item's ``rarest`` different terms follow in fewer than ``within`` words.
+    There is one row more for each of them that is replaced by the next in
+    rarity, as one may be edited. A window with fewer terms in documents is left
+    out, unless it has no more different words.
     """
-    by_rarity = Window.partitionBy("item").orderBy("n", "term")
-    terms = (index.item_terms().select("item", "term", "n").distinct()
-             .withColumn("rank", F.row_number().over(by_rarity)).where(F.col("rank") <= rarest))
-    wanted = terms.groupBy("item").agg(F.count("*").alias("wanted"))
-    terms = materialize(terms.join(wanted, "item").select("item", "term", "wanted"))
-    ahead = Window.partitionBy("doc_id", "item").orderBy("place").rangeBetween(0, within - 1)
-    return (index.postings.join(bounded_broadcast(terms), "term")
-            .withColumn("held", F.size(F.collect_set("term").over(ahead))).where("held = wanted")
-            .groupBy("doc_id", "item").agg(F.min("place").alias("start"))
+    placed = F.sort_array(F.collect_list(F.struct("place", "n", "term")))
+    items = index.item_terms().groupBy("item").agg(placed.alias("placed"))
+    last = F.greatest(F.size("placed") - size, F.lit(0))
+
+    def rare(start: Column) -> Column:
+        different = F.array_distinct(F.transform(F.slice("placed", start + 1, size),
+                                                 lambda t: F.struct(t["n"].alias("n"), t["term"].alias("term"))))
+        posted = F.slice(F.array_sort(F.filter(different, lambda t: t["n"] > 0)), 1, rarest + 1)
+        terms = F.transform(posted, lambda t: t["term"])
+        without_one = F.transform(terms, lambda left_out: F.filter(terms, lambda t: t != left_out))
+        return F.when(F.size(terms) > rarest, without_one).when(
+            F.size(terms) == F.least(F.size(different), F.lit(rarest)), F.array(terms)).otherwise(F.array())
+
+    windows = F.transform(F.sequence(F.lit(0), last), rare)
+    return items.select("item", F.explode(F.array_distinct(F.flatten(windows))).alias("terms"))
+
+
+def near_matches(index: Index, within: int = 2 * WINDOW, rarest: int = 3, size: int = WINDOW) -> DataFrame:
+    """Documents that hold the rarest terms of an item's window close together, in any order.
+
+    Words of the item that no document has are passed over, and one window is
+    enough, so a passage edited in places is found too. It is missed if every
+    window lost two of its rarest terms. Returns (doc_id, item_id, start) with the first word
+    from which all ``rarest`` different terms of some window of ``size`` words
+    stand in at most ``within`` words. The posting lists are met from the rarest
+    on, and only near the places found so far.
+    """
+    windows = materialize(_rare_terms(index, size, rarest))
+
+    def postings(rank: int) -> DataFrame:
+        terms = windows.select(F.get("terms", F.lit(rank)).alias("term")).where("term is not null").distinct()
+        return index.postings.join(F.broadcast(terms), "term")
+
+    first = windows.withColumn("term", F.get("terms", F.lit(0)))
+    reach = (index.postings.join(bounded_broadcast(first), "term")
+             .select("doc_id", "item", "terms", F.col("place").alias("low"), F.col("place").alias("high")))
+    found = reach.where(F.size("terms") == 1)
+    for rank in range(1, rarest):
+        # Places are joined by stretches of ``within`` words, so a frequent word meets only its surroundings.
+        stretches = F.sequence(F.floor((F.col("high") - within + 1) / within),
+                               F.floor((F.col("low") + within - 1) / within))
+        wanted = (reach.where(F.size("terms") > rank).withColumn("term", F.get("terms", F.lit(rank)))
+                  .withColumn("stretch", F.explode(stretches)))
+        if rank > 1:
+            wanted = bounded_broadcast(wanted, WIDE_BROADCAST_ROW_LIMIT)
+        reach = materialize(
+            postings(rank).withColumn("stretch", F.floor(F.col("place") / within))
+            .join(wanted, ["doc_id", "term", "stretch"])
+            .select("doc_id", "item", "terms", F.least("low", "place").alias("low"),
+                    F.greatest("high", "place").alias("high"))
+            .where(F.col("high") - F.col("low") < within).distinct())
+        found = found.union(reach.where(F.size("terms") == rank + 1))
+    return (found.groupBy("doc_id", "item").agg(F.min("low").alias("start"))
             .join(bounded_broadcast(index.items.select("item", "item_id")), "item")
             .select("doc_id", "item_id", "start"))
 
 
-def contamination(documents: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
+def contamination(documents: DataFrame, items: DataFrame, size: int = WINDOW, near: bool = False) -> DataFrame:
     """Per document the words inside item passages, and the items they come from.
 
     Returns one row per ``doc_id`` with ``n_words``, ``n_hit`` and ``items``
     (item ids as strings, in order). Rows that share a ``doc_id`` count as one
-    document. Without items nothing is hit.
+    document. Without items nothing is hit. With ``near``, ``near_items`` has the
+    items whose rarest terms stand close together in the document.
     """
     index = build_index(documents.select("doc_id", "text"), items)
     found = (exact_matches(documents.select("doc_id", "text"), index, size).groupBy("doc_id")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_hit"),
                   F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    return (index.lengths().join(found, "doc_id", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+    none = F.array().cast("array<string>")
+    measured = (index.lengths().join(found, "doc_id", "left")
+                .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+                        F.coalesce("items", none).alias("items")))
+    if not near:
+        return measured
+    close = (near_matches(index, size=size).groupBy("doc_id")
+             .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("near_items")))
+    return measured.join(close, "doc_id", "left").withColumn("near_items", F.coalesce("near_items", none))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is benchmark text, and from which items."""
+    """How much of every document is benchmark text, from which items, and which items it holds nearly."""
     found = contamination(spark.read.parquet(f"{data_dir}/documents.parquet"),
-                          spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+                          spark.read.parquet(f"{data_dir}/benchmark.parquet"), near=True)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"),
+                        F.array_join("near_items", ",").alias("near_items"))

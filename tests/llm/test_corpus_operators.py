@@ -128,6 +128,21 @@ def test_near_matches_ignore_word_order(spark):
     assert [tuple(row) for row in found] == [(1, 7, 0)]
 
 
+def test_edited_passages_are_near_matches(spark):
+    rng = random.Random(6)
+    passage = [f"w{i}" for i in range(50)]
+    # No ten words in a row stay as they were.
+    edited = ["changed" if i % 8 == 3 else word for i, word in enumerate(passage)]
+    filler = " ".join(rng.choices("abcdefgh", k=200))
+    texts = [" ".join(edited), f"{filler} {' '.join(passage)}", filler,
+             " ".join(f"{word} {filler}" for word in passage)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, f"absent {' '.join(passage)}"), (8, "none of it")], "item_id long, text string")
+    found = {r.doc_id: (r["items"], r["near_items"])
+             for r in decontamination.contamination(documents, items, near=True).collect()}
+    assert found == {0: ([], ["7"]), 1: (["7"], ["7"]), 2: ([], []), 3: ([], [])}
+
+
 def test_repeated_text_matches_a_plain_scan(documents, rows, no_documents):
     seen, expected = set(), {}
     for doc_id, text, *_ in rows:
