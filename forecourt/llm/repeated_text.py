@@ -227,13 +227,14 @@ def repeated_spans(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     family = SuffixLevels()
     for i in range(batches):
         family.add(suffix_array(single.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i)))
+    # One row of these lists can be as long as its text, so no count of rows bounds them for a broadcast.
     heads = materialize(family.repeated_heads())
     stretches = materialize(with_neighbours(
-        _stretches(single.join(bounded_broadcast(heads), "doc_id").select("doc_id", "text", "heads")),
+        _stretches(single.join(heads, "doc_id").select("doc_id", "text", "heads")),
         "stretch", "doc_id", "begin").select("head", "doc_id", "begin", "end", "earlier"))
     new = with_neighbours(stretches.where("not earlier").drop("earlier"), "head", "doc_id", "begin").where("met")
     mixed = materialize(_spans_by_document(new))
-    strings = _strings(single.join(bounded_broadcast(mixed), "doc_id").select("doc_id", "text", "spans"))
+    strings = _strings(single.join(mixed, "doc_id").select("doc_id", "text", "spans"))
     repeated = (with_neighbours(strings, "string", "doc_id", "begin").where("earlier")
                 .select("doc_id", "begin", (F.col("begin") + LENGTH).alias("end")))
     removed = stretches.where("earlier").select("doc_id", "begin", "end").union(repeated)
@@ -244,7 +245,7 @@ def repeated_spans(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``kept``, the bytes of ``text`` outside the spans, and the spans, to every document."""
     held = documents.withColumn("_bytes", F.coalesce("text", F.lit("")).cast("binary")).join(
-        bounded_broadcast(materialize(spans)), "doc_id", "left")
+        materialize(spans), "doc_id", "left")
     # Every kept part runs from the end of a span to the begin of the next.
     froms = F.concat(F.array(F.lit(0)), F.coalesce("ends", F.array().cast("array<int>")))
     to = F.concat(F.coalesce("begins", F.array().cast("array<int>")), F.array(F.octet_length("_bytes")))

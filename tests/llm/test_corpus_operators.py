@@ -160,6 +160,23 @@ def test_repeated_text_matches_a_plain_scan(documents, rows, no_documents):
     assert repeated_text.repeated_spans(no_documents).count() == 0
 
 
+def test_lists_of_repeats_are_not_forced_into_a_broadcast(spark, documents, monkeypatch):
+    plans = []
+    for step in ("_stretches", "_strings"):
+        def noted(joined, run=getattr(repeated_text, step)):
+            plans.append(joined._jdf.queryExecution().toString())
+            return run(joined)
+        monkeypatch.setattr(repeated_text, step, noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = repeated_text.cut_spans(documents, repeated_text.repeated_spans(documents))
+        plans.append(cut._jdf.queryExecution().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [plan.count("SortMergeJoin") for plan in plans] == [1, 1, 1]
+
+
 def test_similar_groups_match_all_pairs(documents, rows, no_documents):
     sets, group = {}, {}
     for doc_id, text, *_ in rows:
