@@ -25,8 +25,9 @@ LOWER_LETTERS = (
 )
 
 # A word start: a character that is neither an ASCII letter nor an
-# apostrophe, followed by a lower-case ASCII letter.
-WORD_START = "[^A-Za-z'][a-z]"
+# apostrophe, followed by a lower-case ASCII letter. Regular expressions see a
+# character above U+FFFF as two halves; the second half alone starts no word.
+WORD_START = "[^A-Za-z'\\uDC00-\\uDFFF][a-z]"
 
 
 def bind_text(value: str | None, limit: int = 50) -> str | None:

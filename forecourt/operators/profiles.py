@@ -99,9 +99,8 @@ def heavy_values(df: DataFrame, column: str, report_share: float = 0.045) -> Dat
     costs no more than a rare one. NULL is a value; case and spaces matter.
     """
     counted = df.groupBy(column).agg(F.count(F.lit(1)).alias("est_rows"))
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    return (counted.join(F.broadcast(total), F.col("est_rows") >= report_share * F.col("_n"))
-            .select(column, "est_rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counted.where(F.col("est_rows") >= report_share * total)
 
 
 def audit_conversion(df: DataFrame, column: str, max_len: int) -> DataFrame:

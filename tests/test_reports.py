@@ -80,7 +80,7 @@ def test_proper_case_cases(spark):
 def test_proper_case_matches_model_and_is_idempotent(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
-    alphabet = st.sampled_from(list("abzAZ'- 1_.\nçÇéÉßÿŸšŠ×÷ﬁＡ"))
+    alphabet = st.sampled_from(list("abzAZ'- 1_.\nçÇéÉßÿŸšŠ×÷ﬁＡ🚗𝒜"))
     texts = []
 
     @given(st.lists(st.text(alphabet=alphabet, max_size=12), min_size=50, max_size=50))
