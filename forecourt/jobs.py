@@ -7,11 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans import copies, ingest, lookups, mutations, reports, staging, streams, workload
+from forecourt.plans import (copies, history, ingest, lookups, mutations, notes, reports, staging, streams,
+                             workload)
 
 Job = Callable[..., DataFrame]
 
-MODULES = (lookups, reports, mutations, staging, ingest, copies, workload, streams)
+MODULES = (lookups, reports, mutations, history, staging, ingest, notes, copies, workload, streams)
 
 
 def all_jobs() -> dict[str, Job]:

@@ -65,6 +65,11 @@ def classify_changes(changes: DataFrame) -> DataFrame:
         "ChangeType", normalised_change_type())
 
 
+def well_formed_changes(changes: DataFrame) -> DataFrame:
+    """Changes without a problem, redelivered copies included."""
+    return classify_changes(changes).where(F.col("_problem").isNull()).drop("_problem")
+
+
 def valid_changes(changes: DataFrame) -> DataFrame:
     """One row per distinct ChangeID among valid changes.
 
@@ -72,8 +77,7 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     over whole rows keeps exactly one per ChangeID, as a hash aggregation
     (a first-value pick per key would fall back to sort-based aggregation).
     """
-    c = classify_changes(changes)
-    return c.where(F.col("_problem").isNull()).drop("_problem").distinct()
+    return well_formed_changes(changes).distinct()
 
 
 def quarantined_changes(changes: DataFrame) -> DataFrame:

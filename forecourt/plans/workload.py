@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import narrow
-from forecourt.operators import advisor, workload
+from forecourt.operators import advisor, searches, workload
 from forecourt.operators.filters import PRICE_COLUMNS
 from forecourt.operators.joins import join_small
 from forecourt.plans.sqltext import CALLS_CTE
@@ -156,3 +156,22 @@ def choose_copy_keys(spark: SparkSession, data_dir: str, build_weight: float = 1
     shapes = advisor.shape_workload(workload.call_rows_read(calls, vehicles), n_rows)
     steps = advisor.choose(shapes, n_rows, build_weight)
     return spark.createDataFrame(steps, advisor.RESULT_SCHEMA)
+
+
+def answer_search_requests(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Vehicles and their price range for each search, whose criteria are all optional.
+
+    ``requests`` holds a model, an id and a sold flag per search, NULL where a
+    criterion is left out; by default these are the arguments of the logged calls.
+    """
+    if requests is None:
+        requests = read_calls(spark, data_dir).select(
+            F.col("ModelArg").alias("model"), F.col("IdArg").alias("id"), (F.col("SoldArg") != 0).alias("sold"))
+    return searches.answer_requests(requests, read_inventory(spark, data_dir))
+
+
+ANSWER_SEARCH_REQUESTS_SQL = (
+    "WITH requests AS (SELECT DISTINCT left(ModelArg, 50) AS model, IdArg AS id, SoldArg <> 0 AS sold FROM proc_calls) "
+    "SELECT model, id, r.sold, count(InventoryFlatID) AS n_vehicles, min(MSRP) AS min_msrp, max(MSRP) AS max_msrp "
+    "FROM requests r LEFT JOIN inventory_flat i ON (model IS NULL OR ModelName = model) "
+    "AND (id IS NULL OR InventoryFlatID = id) AND (r.sold IS NULL OR i.Sold = r.sold) GROUP BY model, id, r.sold")
