@@ -69,7 +69,7 @@ def part_equals(key: str, value) -> Column:
     return F.col(part_column(key)) == F.lit(enc)
 
 
-def _copy_table(name: str) -> str:
+def copy_table(name: str) -> str:
     return f"copy_{name}"
 
 
@@ -84,7 +84,7 @@ def write_ordered_copy(store: SnapshotStore, name: str, df: DataFrame, keys: lis
     cols = list(dict.fromkeys([tie_breaker, *keys, *include]))
     order = [*keys, tie_breaker]
     laid_out = df.select(*cols).repartitionByRange(*order).sortWithinPartitions(*order)
-    snap = store.write(laid_out, _copy_table(name), source,
+    snap = store.write(laid_out, copy_table(name), source,
                        extra={"layout": "ordered", "keys": keys, "state": "live"})
     return CopyInfo(name, snap, source, "ordered", tuple(keys))
 
@@ -102,7 +102,7 @@ def write_split_copy(store: SnapshotStore, name: str, df: DataFrame, keys: list[
     order = [*[part_column(k) for k in keys], tie_breaker]
     laid_out = (df.select(*cols, *parts).repartitionByRange(*order)
                 .sortWithinPartitions(*order))
-    snap = store.write(laid_out, _copy_table(name), source,
+    snap = store.write(laid_out, copy_table(name), source,
                        partition_by=[part_column(k) for k in keys],
                        extra={"layout": "split", "keys": keys, "state": "live"})
     return CopyInfo(name, snap, source, "split", tuple(keys))
@@ -113,12 +113,12 @@ def drop_copy(store: SnapshotStore, name: str) -> bool:
     current = current_copy(store, name)
     if current is None:
         return False
-    store.write_manifest_only(_copy_table(name), current.source, {"state": "dropped"})
+    store.write_manifest_only(copy_table(name), current.source, {"state": "dropped"})
     return True
 
 
 def current_copy(store: SnapshotStore, name: str) -> CopyInfo | None:
-    snap = store.latest(_copy_table(name))
+    snap = store.latest(copy_table(name))
     if snap is None:
         return None
     meta = store.meta(snap)

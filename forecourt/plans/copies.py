@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import predicates as P
 from forecourt.functions.text import bind_text
-from forecourt.operators import aggregates, layouts, mutations
+from forecourt.operators import aggregates, layouts, mutations, upkeep
 from forecourt.operators.filters import PRICE_COLUMNS
 from forecourt.operators.joins import bounded_broadcast
+from forecourt.operators.lineage import materialize
 from forecourt.plans.lookups import FILTER_EQUALS_SQL, FILTER_UPPER_SQL, JOIN_MODEL_COLOR_SQL
 from forecourt.plans.mutations import base_store
 from forecourt.plans.reports import COUNT_SOLD_LITERAL_SQL
-from forecourt.plans.sqltext import SKEWED_CTE
-from forecourt.sources.snapshots import Snapshot, SnapshotStore
-from forecourt.sources.tables import INVENTORY_SCHEMA, read_colors
+from forecourt.plans.sqltext import SKEWED_CTE, merged_sql
+from forecourt.plans.workload import MODEL_ARGUMENTS_CTE, model_arguments
+from forecourt.session import shared_dir
+from forecourt.sources.snapshots import Snapshot, SnapshotStore, source_id
+from forecourt.sources.tables import INVENTORY_SCHEMA, read_calls, read_changes, read_colors, read_inventory
 
 
 def copy_by_model(spark: SparkSession, data_dir: str, model: str | None = "RAV4") -> DataFrame:
@@ -150,3 +153,33 @@ def rebuild_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REBUILD_COPY_SQL = f"WITH {SKEWED_CTE} SELECT InventoryFlatID, Sold FROM skewed"
+
+
+def maintain_model_copy(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every logged model looked up in a copy before and after it takes in the change feed.
+
+    The copy lives in ``store_dir``, by default a fixed place in the shared folder, and
+    is kept there for each state of its sources. A run that finds the state it needs
+    writes nothing; otherwise the change feed is applied to the copy that is there.
+    """
+    store = SnapshotStore(spark, store_dir or f"{shared_dir(spark)}/forecourt/model_copy")
+    vehicles, changes = read_inventory(spark, data_dir), read_changes(spark, data_dir)
+    stored = source_id(spark, vehicles)
+    merged = f"{stored}+{source_id(spark, changes)}"
+    before = upkeep.ensure_copy(store, "by_model", vehicles, ["ModelName"], ["InvoicePrice", "MSRP"], stored)
+    after = upkeep.find_copy(store, "by_model", merged) or upkeep.update_copy(
+        store, before, mutations.winning_changes(mutations.valid_changes(changes)), merged)
+    out = arguments = materialize(model_arguments(read_calls(spark, data_dir)))
+    for name, copy, source in (("before", before, stored), ("after", after, merged)):
+        answers = upkeep.answer_models(layouts.read_copy(store, copy, source), arguments)
+        out = out.join(answers.withColumnsRenamed({"rows": f"rows_{name}", "msrp": f"msrp_{name}"}), "model_arg", "left")
+    return out.fillna(0, ["rows_before", "rows_after"]).select(
+        "model_arg", "rows_before", "rows_after", "msrp_before", "msrp_after")
+
+
+MAINTAIN_MODEL_COPY_SQL = (
+    f"WITH {MODEL_ARGUMENTS_CTE}, merged AS ({merged_sql()}), "
+    "before AS (SELECT ModelName, count(*) AS n, sum(MSRP) AS msrp FROM inventory_flat GROUP BY ModelName), "
+    "after AS (SELECT ModelName, count(*) AS n, sum(MSRP) AS msrp FROM merged GROUP BY ModelName) "
+    "SELECT model_arg, coalesce(b.n, 0), coalesce(a.n, 0), b.msrp, a.msrp FROM args "
+    "LEFT JOIN before b ON b.ModelName = model_arg LEFT JOIN after a ON a.ModelName = model_arg")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import aggregates, layouts, mutations
+from forecourt.operators import aggregates, layouts, mutations, standards
 from forecourt.plans.sqltext import NINE, SKEWED_CTE, merged_sql
 from forecourt.session import run_dir
 from forecourt.sources.snapshots import Snapshot, SnapshotStore, source_id
-from forecourt.sources.tables import (INVENTORY_SCHEMA, read_changes, read_inventory,
+from forecourt.sources.tables import (INVENTORY_SCHEMA, read_changes, read_colors, read_inventory,
                                       table_path)
 
 
@@ -123,3 +123,33 @@ DIFF_SNAPSHOTS_SQL = (
                    "DateReceived"])
 )
 
+
+def standardise_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spelling per model, package and colour code, written as a new snapshot.
+
+    What was replaced by what, in how many rows, is written beside it.
+    """
+    store, base = base_store(spark, data_dir, "standardise_inventory")
+    rewritten, report = standards.standardise(
+        store.read_snapshot(base, INVENTORY_SCHEMA), ["ModelName", "PackageName"],
+        {"ColorCode": read_colors(spark, data_dir).select("ColorCode")})
+    store.write(report, "inventory_flat_replacements", base.snapshot_id)
+    return store.read_snapshot(store.write(rewritten, "inventory_flat", base.snapshot_id), INVENTORY_SCHEMA)
+
+
+def _leading_sql(column: str) -> str:
+    """The leading spelling per folded value of ``column``, as a DuckDB subquery."""
+    counted = (f"SELECT trim({column}, ' ') AS standard, count(*) AS n FROM inventory_flat "
+               f"WHERE {column} IS NOT NULL GROUP BY trim({column}, ' ')")
+    return (f"(SELECT lower(standard) AS kind, standard FROM ({counted}) "
+            "QUALIFY row_number() OVER (PARTITION BY lower(standard) ORDER BY n DESC, standard) = 1)")
+
+
+STANDARDISE_INVENTORY_SQL = (
+    "SELECT InventoryFlatID, VIN, m.standard AS ModelName, p.standard AS PackageName, "
+    "CASE WHEN i.ColorCode IN (SELECT ColorCode FROM vehicle_color) THEN i.ColorCode "
+    "ELSE coalesce(c.standard, i.ColorCode) END AS ColorCode, InvoicePrice, MSRP, Sold, DateReceived "
+    f"FROM inventory_flat i LEFT JOIN {_leading_sql('ModelName')} m ON m.kind = lower(trim(i.ModelName, ' ')) "
+    f"LEFT JOIN {_leading_sql('PackageName')} p ON p.kind = lower(trim(i.PackageName, ' ')) "
+    "LEFT JOIN (SELECT lower(trim(ColorCode, ' ')) AS kind, min(ColorCode) AS standard FROM vehicle_color "
+    "GROUP BY kind) c ON c.kind = lower(trim(i.ColorCode, ' '))")

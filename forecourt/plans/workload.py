@@ -50,6 +50,13 @@ def call_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.groupBy("proc").agg(F.first("n").alias("n"), *nearest)
 
 
+def model_arguments(calls: DataFrame, proc: str = "usp_modelprices") -> DataFrame:
+    """(model_arg): the distinct models that ``proc`` was called with, cut to 50 characters."""
+    calls = calls_with_proc(calls)
+    return (calls.where((F.col("proc") == proc) & F.col("ModelArg").isNotNull())
+            .select(narrow(F.col("ModelArg"), 50).alias("model_arg")).distinct())
+
+
 def filter_equals_many(spark: SparkSession, data_dir: str, proc: str = "usp_modelprices") -> DataFrame:
     """The equality lookup for every distinct logged argument at once.
 
@@ -57,19 +64,19 @@ def filter_equals_many(spark: SparkSession, data_dir: str, proc: str = "usp_mode
     join answers all of them, broadcast when they are few and salted when
     they are many, so a hot model never concentrates in one task.
     """
-    calls = calls_with_proc(read_calls(spark, data_dir))
-    args = (calls.where((F.col("proc") == proc) & F.col("ModelArg").isNotNull())
-            .select(narrow(F.col("ModelArg"), 50).alias("model_arg")).distinct())
+    args = model_arguments(read_calls(spark, data_dir), proc)
     vehicles = read_inventory(spark, data_dir).select(*PRICE_COLUMNS, "InventoryFlatID")
     keyed = vehicles.withColumn("model_arg", F.col("ModelName"))
     return (join_small(keyed, args, ["model_arg"], "inner", salt_column="InventoryFlatID")
             .select("model_arg", *PRICE_COLUMNS))
 
 
+MODEL_ARGUMENTS_CTE = (
+    f"{CALLS_CTE}, args AS (SELECT DISTINCT left(ModelArg, 50) AS model_arg FROM calls "
+    "WHERE proc = 'usp_modelprices' AND ModelArg IS NOT NULL)")
+
 FILTER_EQUALS_MANY_SQL = (
-    f"WITH {CALLS_CTE}, args AS (SELECT DISTINCT left(ModelArg, 50) AS model_arg FROM calls "
-    "WHERE proc = 'usp_modelprices' AND ModelArg IS NOT NULL) "
-    "SELECT a.model_arg, i.ModelName, i.InvoicePrice, i.MSRP FROM args a "
+    f"WITH {MODEL_ARGUMENTS_CTE} SELECT a.model_arg, i.ModelName, i.InvoicePrice, i.MSRP FROM args a "
     "JOIN inventory_flat i ON i.ModelName = a.model_arg")
 
 VARIANTS = [

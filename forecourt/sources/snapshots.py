@@ -73,17 +73,18 @@ class SnapshotStore:
 
     def write(self, df: DataFrame, table: str, source: str,
               partition_by: list[str] | None = None,
-              extra: dict | None = None) -> Snapshot:
+              extra: dict | None = None, options: dict | None = None) -> Snapshot:
         """Write ``df`` as the next version of ``table`` and commit it.
 
         The data is written with Spark's commit protocol first; the manifest
         is written last, so a failed job leaves no committed version.
+        ``options`` are those of Spark's Parquet writer.
         """
         vs = fs.list_dirs(self.spark, self._table_dir(table))
         taken = [int(n[1:]) for n in vs if n.startswith("v") and n[1:].isdigit()]
         version = (max(taken) + 1) if taken else 0
         path = f"{self._table_dir(table)}/v{version:06d}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -128,4 +129,4 @@ class SnapshotStore:
         meta = json.loads(fs.read_text(self.spark, f"{snap.path}/{MANIFEST}"))
         if schema is None:
             schema = T.StructType.fromJson(json.loads(meta["schema"]))
-        return self.spark.read.schema(schema).parquet(meta.get("location", snap.path))
+        return self.spark.read.schema(schema).parquet(*meta.get("files", [meta.get("location", snap.path)]))
