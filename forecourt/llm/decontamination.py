@@ -21,6 +21,8 @@ WINDOW = 10
 # Posting lists intersected per window, those of its rarest terms.
 RAREST = 2
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Most item words, over all starts, that are sent to every task to confirm matches.
+BROADCAST_WORDS = 2_000_000
 # Posted behind the last word of each document, so the index knows every length.
 END = " "
 
@@ -121,20 +123,26 @@ def exact_matches(documents: DataFrame, index: Index, size: int = WINDOW) -> Dat
     starts = (candidates(index, size).join(bounded_broadcast(index.items), "item")
               .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "start", "words")).alias("starts")))
     # The array in explode keeps the words from being computed again for each start.
-    texts = (documents.join(bounded_broadcast(materialize(starts)), "doc_id")
-             .select("doc_id", "starts", F.explode(F.array(words("text"))).alias("held"))
-             .select("doc_id", "held", F.explode("starts").alias("s")))
-    n = F.least(F.size("s.words"), F.lit(size))
-
-    def occurs(at: Column) -> Column:
-        inside = (F.col("s.start") + at >= 0) & (F.col("s.start") + at + n <= F.size("held"))
-        here = F.slice("held", F.greatest(F.col("s.start") + at, F.lit(0)) + 1, n)
-        return inside & (here == F.slice("s.words", at + 1, n))
-
-    windows = F.filter(F.sequence(F.lit(0), F.size("s.words") - n), occurs)
-    places = F.array_distinct(F.flatten(F.transform(
-        windows, lambda at: F.sequence(F.col("s.start") + at, F.col("s.start") + at + n - 1))))
-    return texts.select("doc_id", "s.item_id", places.alias("places")).where(F.size("places") > 0)
+    starts = materialize(starts)
+    # A row can have as many starts as its text has words, so these are counted, not the rows.
+    n_words = starts.select(F.sum(F.aggregate("starts", F.lit(0), lambda n, s: n + F.size(s["words"]) + 1))).first()[0]
+    texts = (documents.join(F.broadcast(starts) if (n_words or 0) <= BROADCAST_WORDS else starts, "doc_id")
+             .select("doc_id", "starts", F.explode(F.array(words("text"))).alias("held")))
+
+    def occurrences(s: Column) -> Column:
+        n = F.least(F.size(s["words"]), F.lit(size))
+
+        def occurs(at: Column) -> Column:
+            inside = (s["start"] + at >= 0) & (s["start"] + at + n <= F.size("held"))
+            here = F.slice("held", F.greatest(s["start"] + at, F.lit(0)) + 1, n)
+            return inside & (here == F.slice(s["words"], at + 1, n))
+
+        windows = F.filter(F.sequence(F.lit(0), F.size(s["words"]) - n), occurs)
+        places = F.flatten(F.transform(windows, lambda at: F.sequence(s["start"] + at, s["start"] + at + n - 1)))
+        return F.struct(s["item_id"].alias("item_id"), F.array_distinct(places).alias("places"))
+
+    return (texts.select("doc_id", F.explode(F.transform("starts", occurrences)).alias("found"))
+            .select("doc_id", "found.*").where(F.size("places") > 0))
 
 
 def _rare_terms(index: Index, size: int, rarest: int) -> DataFrame:

@@ -158,12 +158,13 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
 
     Document frequencies cover all rows. The centroids and distance limits come
     from at most ``sample_per_language`` texts of each language, those with the
-    smallest hash of their id. Null texts and languages teach nothing.
+    smallest hash of their id. Null texts and languages teach nothing; if no others
+    are there, the model knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     n_texts, held = document_frequencies(labelled)
     if not n_texts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((0, FEATURES)), np.zeros(0, int), held, np.zeros((0, LENGTH_CLASSES)))
     weights = (np.log((1 + n_texts) / (1 + held)) + 0.1).astype(np.float32)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
@@ -196,13 +197,17 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected`` to every document.
 
     ``score`` is the cosine with the nearest centroid. A null text or one
-    without a letter gets ``und``, score 0 and is rejected. Columns of these
-    names that the documents already have are replaced.
+    without a letter gets ``und``, score 0 and is rejected. A model that knows no
+    language gives every text ``und`` and score 0, but rejects no text with letters.
+    Columns of these names that the documents already have are replaced.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
     added = ["lang_pred", "score", "rejected"]
     kept = documents.drop(*added)
+    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not model.languages:
+        return kept.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), (~known).alias("rejected"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -220,7 +225,6 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     text = columns.index("text")
     schema = StructType([*kept.schema, *StructType.fromDDL("lang_pred string, score double, rejected boolean")])
     out = kept.mapInArrow(predict, schema)
-    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return out.select(*columns, F.when(known, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
                       F.when(known, F.col("score")).otherwise(0.0).alias("score"),
                       (F.col("rejected") | ~known).alias("rejected"))

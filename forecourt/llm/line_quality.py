@@ -69,11 +69,11 @@ def remove_boilerplate(documents: DataFrame, host: str = "source", limit: int =
 
     Null and empty texts lose nothing and stay.
     """
-    found = boilerplate(documents, host, limit)
-    own = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("keys", line_key(F.col(host), line)))
-    kept = F.col("boilerplate_words") <= (1 - least_kept) * word_count(_text())
-    return (documents.join(found, "doc_id", "left").where(F.col("keys").isNull() | kept)
-            .withColumn("text", F.when(F.col("keys").isNull(), F.col("text")).otherwise(F.array_join(own, "\n")))
+    found = boilerplate(documents, host, limit).toDF("doc_id", "_keys", "_boilerplate_words")
+    own = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_keys", line_key(F.col(host), line)))
+    kept = F.col("_boilerplate_words") <= (1 - least_kept) * word_count(_text())
+    return (documents.join(found, "doc_id", "left").where(F.col("_keys").isNull() | kept)
+            .withColumn("text", F.when(F.col("_keys").isNull(), F.col("text")).otherwise(F.array_join(own, "\n")))
             .select(documents.columns))
 
 

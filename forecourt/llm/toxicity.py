@@ -80,7 +80,7 @@ def telling_terms(texts: DataFrame, categories: list[str], most: int = TERMS) ->
     """Words whose presence depends most on a category, by chi-squared."""
     total = texts.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
     if not total.n:
-        raise ValueError("no labelled text to learn categories from")
+        return []
     counted = (texts.select(F.explode("words").alias("word"), *categories).groupBy("word")
                .agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories])
                .where((F.col("n") >= LEAST_TEXTS) & (F.col("word") != "")))
@@ -103,14 +103,21 @@ def fit(labelled: DataFrame, categories: list[str]) -> Chain:
     """Train a chain on rows of ``text`` and a 0 or 1 for each category, in their order.
 
     All rows are gathered, so choose them with ``sample_labels`` first. A null
-    label counts as 0, a null text as one without words.
+    label counts as 0, a null text as one without words. Without any row, the chain
+    gives every text the lowest probability.
     """
     texts = labelled.select(words("text").alias("words"), *[F.coalesce(c, F.lit(0)).alias(c) for c in categories])
     terms = telling_terms(texts, categories)
-    rows = texts.select(F.array_intersect("words", F.array(*map(F.lit, terms))).alias("held"), *categories).toPandas()
+    rows = texts.select(_held("words", terms).alias("held"), *categories).toPandas()
+    if rows.empty:
+        return Chain(categories, [], [np.append(np.zeros(k), -30.0) for k in range(len(categories))])
     return train_chain(presence(rows["held"], terms), rows[categories].to_numpy(float), categories, terms)
 
 
+def _held(found: Column | str, terms: list[str]) -> Column:
+    return F.array_intersect(found, F.array(*map(F.lit, terms)).cast("array<string>"))
+
+
 def presence(held: pd.Series, terms: list[str]) -> np.ndarray:
     """One row per text and one column per term, 1 where the text holds it."""
     place = {term: i for i, term in enumerate(terms)}
@@ -131,7 +138,7 @@ def classify(documents: DataFrame, chain: Chain) -> DataFrame:
     def predict(held: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(chain.predict(presence(held, chain.terms)), columns=[f"p_{c}" for c in chain.categories])
 
-    held = F.array_intersect(words("text"), F.array(*map(F.lit, chain.terms)))
+    held = _held(words("text"), chain.terms)
     names = [f"p_{c}" for c in chain.categories]
     found = documents.drop(*names).select("*", predict(held).alias("_found"))
     return found.select(*[c for c in found.columns if c != "_found"], "_found.*")

@@ -60,14 +60,13 @@ def judge(captures: DataFrame, changes: DataFrame, period_days: int = PERIOD_DAY
     blocked. Equal captures get equal answers; columns of these names are replaced.
     """
     captures = captures.drop("lists", "blocked")
-    span = captures.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")).first()
     asked = captures.select(host("url").alias("_host"), F.col("fetched_at").alias("_at")).distinct()
-    intervals = (validity(changes).where(F.col("since") <= F.lit(span["last"]))
-                 .where(F.col("until").isNull() | (F.col("until") > F.lit(span["first"]))))
-    begin = F.greatest(F.col("since"), F.lit(span["first"]))
-    end = F.least(F.coalesce("until", F.lit(span["last"])), F.lit(span["last"]))
-    intervals = materialize(intervals.withColumn("period", F.explode(
-        F.sequence(_period(begin, period_days), _period(end, period_days)))))
+    # Periods in which something was fetched: some per year, whatever single dates are wrong.
+    fetched = asked.select(_period(F.col("_at"), period_days)).where("_at is not null").distinct().collect()
+    periods = F.array(*[F.lit(period) for period, in sorted(fetched)]).cast("array<long>")
+    intervals = materialize(validity(changes).withColumn("period", F.explode(F.filter(
+        periods, lambda period: (period >= _period(F.col("since"), period_days))
+        & (F.col("until").isNull() | (period <= _period(F.col("until"), period_days)))))))
     keys = asked.select("_host", "_at", _period(F.col("_at"), period_days).alias("period"),
                         F.explode(domains(F.col("_host"))).alias("domain"))
     active = (F.col("since") <= F.col("_at")) & (F.col("until").isNull() | (F.col("_at") < F.col("until")))

@@ -119,6 +119,15 @@ def test_contamination_matches_a_plain_search(spark, documents, rows, no_documen
     assert clean.where("n_hit > 0").count() == 0 and clean.count() == len(rows)
 
 
+def test_short_item_in_a_very_long_text(spark):
+    long_text = "yes no maybe so " * 12_500
+    documents = spark.createDataFrame([(1, long_text), (2, "no")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "yes"), ("b", "maybe so yes")], "item_id string, text string")
+    found = {row.doc_id: row for row in decontamination.contamination(documents, items).collect()}
+    assert (found[1].n_words, found[1].n_hit, found[1]["items"]) == (50_000, 12_500 + 2 * 12_499, ["a", "b"])
+    assert found[2].n_hit == 0
+
+
 def test_near_matches_ignore_word_order(spark):
     documents = spark.createDataFrame(
         [(1, "gamma x alpha y beta"), (2, "alpha " + "x " * 30 + "beta gamma"), (3, "alpha beta")],
@@ -252,6 +261,28 @@ def test_frequent_lines_go_and_depleted_documents_too(spark):
     assert kept[0] == "own words of document number a follow"
 
 
+def test_clashing_columns_are_replaced_or_kept(spark):
+    names = ["begins", "ends", "kept", "keys", "boilerplate_words"]
+    documents = spark.createDataFrame([(i, "a line of words\nown text here", "h", *"12345") for i in range(3)],
+                                      "doc_id long, text string, source string, " + " string, ".join(names) + " string")
+    spans = repeated_text.repeated_spans(documents)
+    assert repeated_text.cut_spans(documents, spans).select("kept", "keys").count() == 3
+    rest = line_quality.remove_boilerplate(documents, limit=2, least_kept=0.0)
+    assert rest.columns == documents.columns and {row["keys"] for row in rest.collect()} == {"4"}
+
+
+def test_nothing_to_learn_from(spark, no_documents):
+    texts = spark.createDataFrame([(1, "some text", None), (2, None, "en"), (3, "...", None)],
+                                  "doc_id long, text string, lang string")
+    model = language.fit(texts)
+    assert [tuple(row)[3:] for row in language.identify(texts, model).orderBy("doc_id").collect()] == [
+        ("und", 0.0, False), ("und", 0.0, True), ("und", 0.0, True)]
+    assert language.identify(no_documents, language.fit(no_documents)).count() == 0
+    chain = toxicity.fit(texts.where("false").selectExpr("text", "0 as insult", "1 as toxic"), ["insult", "toxic"])
+    assert all(row.p_toxic < 1e-9 for row in toxicity.classify(texts, chain).collect())
+    assert toxicity.classify(no_documents, chain).count() == 0
+
+
 def test_languages_of_unseen_texts(spark, sf01):
     documents = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     model = language.fit(documents.where(~language.is_held_out()))
@@ -299,7 +330,8 @@ def test_lists_hold_only_while_entries_are_active(spark):
         "list string, domain string, listed boolean, changed_at timestamp")
     captures = spark.createDataFrame(
         [("http://a.b.example.org:80/x", day(9)), ("http://a.b.example.org/x", day(10)), ("https://u@EXAMPLE.org", day(99)),
-         ("http://example.org/", day(100)), ("http://notexample.org/", day(50)), (None, day(50)), ("http://example.org", None)],
+         ("http://example.org/", day(100)), ("http://notexample.org/", day(50)), (None, day(50)), ("http://example.org", None),
+         ("http://example.org", dt.datetime(9999, 1, 1)), ("http://example.org", dt.datetime(1, 1, 2))],
         "url string, fetched_at timestamp")
     found = url_lists.judge(captures, changes).where("blocked").collect()
     assert sorted((r.fetched_at, r.lists) for r in found) == [(day(10), ["bad"]), (day(99), ["bad"])]
