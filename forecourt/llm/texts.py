@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 PIECE_ROWS = 512
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)
@@ -44,6 +44,12 @@ def pieces(column: pa.Array, max_bytes: int = PIECE_BYTES,
         row = last
 
 
+def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in runs whose texts, in column ``text``, are of bounded size."""
+    for first, _, ends in pieces(batch.column(text)):
+        yield batch.slice(first, len(ends) - 1)
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64."""
     have = _powers[base]
