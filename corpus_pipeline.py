@@ -10,8 +10,17 @@ from forecourt.operators.joins import bounded_broadcast
 from forecourt.operators.lineage import materialize
 
 
+# Rows that Spark hands to Python at once. Documents can be long, and its default of
+# 10,000 would hold tens of megabytes of text in several copies per task.
+ROWS_AT_ONCE = "1000"
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language; learn the languages from the labelled documents."""
+    """Drop documents in no known language; learn the languages from the labelled documents.
+
+    As the first stage, it also sets how many rows go to Python at once in this session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
     return (language.identify(docs, language.fit(docs)).where("not rejected")
             .select(docs.columns))
 
