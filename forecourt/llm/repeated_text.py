@@ -30,13 +30,14 @@ from forecourt.operators.lineage import materialize
 
 LENGTH = 100
 # Bytes of a sampled suffix that must agree, and the offsets it may have in a string.
-HEAD = 69
+HEAD = 55
 OFFSETS = LENGTH - HEAD + 1
-# Short strings whose hashes choose the suffix; HEAD modulo OFFSETS keeps the sample sparse.
+# Short strings whose hashes choose the suffix; HEAD modulo OFFSETS keeps the sample sparse (one in 30 bytes).
 CHOOSER = HEAD % OFFSETS
 BATCHES = 2
 # Rows of one hash are first compared in so many groups, so a frequent one is spread over tasks.
 GROUPS = 64
+SUFFIX_SCHEMA = "head long, doc_id long, earlier boolean, met boolean"
 
 
 def sampled_suffixes(data: np.ndarray, ends: np.ndarray, hashes: SpanHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -67,21 +68,32 @@ def _rows_of(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(documents: DataFrame) -> DataFrame:
-    """The sampled suffixes of every document as (head, doc_id); ``head`` orders them."""
+    """The sampled suffixes of every document; ``head`` orders them.
+
+    Equal suffixes of one batch of texts are found at once: all are marked ``met``, and
+    all but the first ``earlier``. So a frequent one is represented by few rows.
+    """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
+            heads, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for first, data, ends in pieces(batch.column(1)):
                 hashes = SpanHashes(data)
                 chosen = np.zeros(len(data) + 1, bool)
                 chosen[sampled_suffixes(data, ends, hashes)[1]] = True
                 places = np.flatnonzero(chosen)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes(places, places + HEAD).view(np.int64)),
-                    pa.array(ids[first + _rows_of(places, ends)])], ["head", "doc_id"])
+                heads.append(hashes(places, places + HEAD))
+                rows.append(first + _rows_of(places, ends))
+            heads, ids = np.concatenate(heads), ids[np.concatenate(rows)]
+            order = np.lexsort((ids, heads))
+            heads, ids = heads[order], ids[order]
+            equal = heads[1:] == heads[:-1]
+            earlier, later = np.append(False, equal)[:len(heads)], np.append(equal, False)[:len(heads)]
+            yield pa.RecordBatch.from_arrays([pa.array(heads.view(np.int64)), pa.array(ids), pa.array(earlier),
+                                              pa.array(earlier | later)], ["head", "doc_id", "earlier", "met"])
 
-    return documents.select("doc_id", "text").mapInArrow(sample, "head long, doc_id long")
+    return documents.select("doc_id", "text").mapInArrow(sample, SUFFIX_SCHEMA)
 
 
 def with_neighbours(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -90,22 +102,32 @@ def with_neighbours(rows: DataFrame, key: str, *order: str) -> DataFrame:
     Rows are compared within groups of documents, then the first of each group
     with one another, so no task receives all rows of a frequent key.
     """
-    def beside(step: int) -> Column:
-        return F.lag(key, step).over(Window.partitionBy(key, "_group").orderBy(*order)).isNotNull()
+    grouped = rows.withColumn("_group", _group()).withColumns(
+        {"earlier": _beside(1, key, *order), "met": _beside(1, key, *order) | _beside(-1, key, *order)}).drop("_group")
+    return _compare_firsts(grouped, key, *order)
+
+
+def _group() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).cast("int")
+
 
-    grouped = rows.withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).cast("int")).select(
-        "*", beside(1).alias("_before"), beside(-1).alias("_after"))
-    firsts = grouped.withColumn("_group", F.when(F.col("_before"), F.col("_group")).otherwise(-1))
-    return firsts.select(*rows.columns, (F.col("_before") | beside(1)).alias("earlier"),
-                         (F.col("_before") | F.col("_after") | beside(1) | beside(-1)).alias("met"))
+def _beside(step: int, key: str, *order: str) -> Column:
+    return F.lag(key, step).over(Window.partitionBy(key, "_group").orderBy(*order)).isNotNull()
+
+
+def _compare_firsts(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Complete ``earlier`` and ``met`` by comparing the rows of a key that have no earlier one so far."""
+    grouped = rows.withColumn("_group", F.when(F.col("earlier"), _group()).otherwise(-1))
+    before, after = _beside(1, key, *order), _beside(-1, key, *order)
+    return grouped.withColumns({"earlier": F.col("earlier") | before, "met": F.col("met") | before | after}).drop("_group")
 
 
 def merge_scan(*levels: DataFrame) -> DataFrame:
     """Merge sorted suffix arrays and mark in ``met`` the suffixes with an equal neighbour."""
-    merged = levels[0].select("head", "doc_id")
+    merged = levels[0]
     for level in levels[1:]:
-        merged = merged.union(level.select("head", "doc_id"))
-    return with_neighbours(merged, "head", "doc_id").drop("earlier")
+        merged = merged.union(level)
+    return _compare_firsts(merged, "head", "doc_id")
 
 
 class SuffixLevels:
@@ -127,6 +149,10 @@ class SuffixLevels:
         self.levels[rank] = materialize(merge_scan(*carried))
         self._note(self.levels[rank].where("met"))
 
+    def finish(self, batch: DataFrame) -> None:
+        """Scan the last batch against all levels at once; no level is built for more to come."""
+        self._note(materialize(merge_scan(batch, *self.levels.values()).where("met")))
+
     def _note(self, met: DataFrame) -> None:
         self.repeated.append(met.select("doc_id", "head"))
 
@@ -226,7 +252,8 @@ def repeated_spans(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
 
     family = SuffixLevels()
     for i in range(batches):
-        family.add(suffix_array(single.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i)))
+        batch = suffix_array(single.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i))
+        (family.add if i < batches - 1 else family.finish)(batch)
     # One row of these lists can be as long as its text, so no count of rows bounds them for a broadcast.
     heads = materialize(family.repeated_heads())
     stretches = materialize(with_neighbours(
@@ -243,8 +270,11 @@ def repeated_spans(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
 
 
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``kept``, the bytes of ``text`` outside the spans, and the spans, to every document."""
-    held = documents.withColumn("_bytes", F.coalesce("text", F.lit("")).cast("binary")).join(
+    """Add ``kept``, the bytes of ``text`` outside the spans, and the spans, to every document.
+
+    Columns of these names (``kept``, ``begins``, ``ends``) are replaced.
+    """
+    held = documents.drop("kept", "begins", "ends").withColumn("_bytes", F.coalesce("text", F.lit("")).cast("binary")).join(
         materialize(spans), "doc_id", "left")
     # Every kept part runs from the end of a span to the begin of the next.
     froms = F.concat(F.array(F.lit(0)), F.coalesce("ends", F.array().cast("array<int>")))
