@@ -153,7 +153,7 @@ def test_edited_passages_are_near_matches(spark):
 
 
 def test_repeated_text_matches_a_plain_scan(documents, rows, no_documents):
-    seen, expected = set(), {}
+    seen, expected, n_spans = set(), {}, {}
     for doc_id, text, *_ in rows:
         data = (text or "").encode()
         removed = set()
@@ -162,10 +162,12 @@ def test_repeated_text_matches_a_plain_scan(documents, rows, no_documents):
                 removed |= set(range(i, i + 100))
             seen.add(data[i:i + 100])
         expected[doc_id] = bytes(b for i, b in enumerate(data) if i not in removed)
+        n_spans[doc_id] = sum(i - 1 not in removed for i in removed)
     for batches in (1, 3):
         spans = repeated_text.repeated_spans(documents, batches)
         got = repeated_text.cut_spans(documents, spans).collect()
         assert {r.doc_id: bytes(r.kept) for r in got} == expected
+        assert {r.doc_id: len(r.begins or ()) for r in got} == n_spans
     assert repeated_text.repeated_spans(no_documents).count() == 0
 
 
