@@ -67,6 +67,14 @@ def _rows_of(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.searchsorted(ends, places, "right") - 1
 
 
+def _compare_equal(keys: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of ``keys`` sorted by key and ``order``; which of them have an equal key before them, and beside them."""
+    places = np.lexsort((*reversed(order), keys))
+    equal = keys[places[1:]] == keys[places[:-1]]
+    earlier, later = np.append(False, equal)[:len(keys)], np.append(equal, False)[:len(keys)]
+    return places, earlier, earlier | later
+
+
 def suffix_array(documents: DataFrame) -> DataFrame:
     """The sampled suffixes of every document; ``head`` orders them.
 
@@ -86,12 +94,9 @@ def suffix_array(documents: DataFrame) -> DataFrame:
                 heads.append(hashes(places, places + HEAD))
                 rows.append(first + _rows_of(places, ends))
             heads, ids = np.concatenate(heads), ids[np.concatenate(rows)]
-            order = np.lexsort((ids, heads))
-            heads, ids = heads[order], ids[order]
-            equal = heads[1:] == heads[:-1]
-            earlier, later = np.append(False, equal)[:len(heads)], np.append(equal, False)[:len(heads)]
-            yield pa.RecordBatch.from_arrays([pa.array(heads.view(np.int64)), pa.array(ids), pa.array(earlier),
-                                              pa.array(earlier | later)], ["head", "doc_id", "earlier", "met"])
+            order, earlier, met = _compare_equal(heads, ids)
+            yield pa.RecordBatch.from_arrays([pa.array(heads[order].view(np.int64)), pa.array(ids[order]),
+                                              pa.array(earlier), pa.array(met)], ["head", "doc_id", "earlier", "met"])
 
     return documents.select("doc_id", "text").mapInArrow(sample, SUFFIX_SCHEMA)
 
@@ -165,7 +170,10 @@ class SuffixLevels:
 
 
 def _stretches(documents: DataFrame) -> DataFrame:
-    """Hash and place of every stretch around the repeated ``heads`` of a document."""
+    """Hash and place of every stretch around the repeated ``heads`` of a document.
+
+    Equal stretches of one run of texts are compared at once, as in ``suffix_array``.
+    """
 
     def hash_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,18 +189,25 @@ def _stretches(documents: DataFrame) -> DataFrame:
                 own = hashes(suffixes, suffixes + HEAD)
                 kept = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
                 starts, last = starts[kept], last[kept]
+                stretches = hashes(starts, last + LENGTH)
+                order, earlier, met = _compare_equal(stretches, ids[first + _rows_of(starts, ends)], starts)
+                starts, last = starts[order], last[order]
                 rows = _rows_of(starts, ends)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(own[kept].view(np.int64)), pa.array(hashes(starts, last + LENGTH).view(np.int64)),
+                    pa.array(own[kept][order].view(np.int64)), pa.array(stretches[order].view(np.int64)),
                     pa.array(ids[first + rows]), pa.array((starts - ends[rows]).astype(np.int32)),
-                    pa.array((last + LENGTH - ends[rows]).astype(np.int32))],
-                    ["head", "stretch", "doc_id", "begin", "end"])
+                    pa.array((last + LENGTH - ends[rows]).astype(np.int32)), pa.array(earlier), pa.array(met)],
+                    ["head", "stretch", "doc_id", "begin", "end", "earlier", "met"])
 
-    return documents.mapInArrow(hash_stretches, "head long, stretch long, doc_id long, begin int, end int")
+    return documents.mapInArrow(hash_stretches, "head long, stretch long, doc_id long, begin int, end int, "
+                                                "earlier boolean, met boolean")
 
 
 def _strings(documents: DataFrame) -> DataFrame:
-    """Hash and place of every string of ``LENGTH`` bytes in the ``spans`` of a document."""
+    """Hash and place of every string of ``LENGTH`` bytes in the ``spans`` of a document.
+
+    Equal strings of one run of texts are compared at once, as in ``suffix_array``.
+    """
 
     def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,11 +222,14 @@ def _strings(documents: DataFrame) -> DataFrame:
                 within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 rows, places = np.repeat(rows, counts), np.repeat(begin, counts) + within
                 starts = ends[rows] + places
+                strings, owners = hashes(starts, starts + LENGTH), ids[first + rows]
+                order, earlier, met = _compare_equal(strings, owners, places)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes(starts, starts + LENGTH).view(np.int64)), pa.array(ids[first + rows]),
-                    pa.array(places.astype(np.int32))], ["string", "doc_id", "begin"])
+                    pa.array(strings[order].view(np.int64)), pa.array(owners[order]),
+                    pa.array(places[order].astype(np.int32)), pa.array(earlier), pa.array(met)],
+                    ["string", "doc_id", "begin", "earlier", "met"])
 
-    return documents.mapInArrow(hash_strings, "string long, doc_id long, begin int")
+    return documents.mapInArrow(hash_strings, "string long, doc_id long, begin int, earlier boolean, met boolean")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -256,13 +274,13 @@ def repeated_spans(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
         (family.add if i < batches - 1 else family.finish)(batch)
     # One row of these lists can be as long as its text, so no count of rows bounds them for a broadcast.
     heads = materialize(family.repeated_heads())
-    stretches = materialize(with_neighbours(
+    stretches = materialize(_compare_firsts(
         _stretches(single.join(heads, "doc_id").select("doc_id", "text", "heads")),
         "stretch", "doc_id", "begin").select("head", "doc_id", "begin", "end", "earlier"))
     new = with_neighbours(stretches.where("not earlier").drop("earlier"), "head", "doc_id", "begin").where("met")
     mixed = materialize(_spans_by_document(new))
     strings = _strings(single.join(mixed, "doc_id").select("doc_id", "text", "spans"))
-    repeated = (with_neighbours(strings, "string", "doc_id", "begin").where("earlier")
+    repeated = (_compare_firsts(strings, "string", "doc_id", "begin").where("earlier")
                 .select("doc_id", "begin", (F.col("begin") + LENGTH).alias("end")))
     removed = stretches.where("earlier").select("doc_id", "begin", "end").union(repeated)
     whole = copies.select("doc_id", F.array(F.lit(0)).alias("begins"), F.array("n").alias("ends"))
