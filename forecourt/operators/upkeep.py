@@ -1,9 +1,11 @@
-"""Read copies that are kept in step with their table instead of being built again.
+"""Tables and read copies that are kept up to date instead of being built again.
 
 A copy is a list of files, each sorted by the key and holding a narrow range of it.
 A change rewrites only the files that hold a row it alters; all other files are
 listed again as they are. Every state of the copy stays readable under the snapshot
 it belongs to, so a later run finds the copy it needs and builds nothing.
+
+The vehicle table itself is kept in buckets of its id, which a merge leaves in place.
 """
 
 from __future__ import annotations
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import WIDE_BROADCAST_ROW_LIMIT, bounded_broadcast
 from forecourt.operators.layouts import CopyInfo, copy_table, read_copy
 from forecourt.operators.lineage import materialize
-from forecourt.operators.mutations import ID
-from forecourt.sources.snapshots import SnapshotStore
+from forecourt.operators.mutations import ID, apply_winners
+from forecourt.sources.snapshots import Buckets, Snapshot, SnapshotStore
 
-# Rows in one file of a copy: the least that an altered row makes rewrite.
+# Rows in one file of a copy, the least that an altered row makes rewrite, or in one bucket.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -99,3 +101,26 @@ def answer_models(rows: DataFrame, arguments: DataFrame) -> DataFrame:
     asked = bounded_broadcast(arguments)
     return (rows.join(asked, F.col("ModelName") == F.col("model_arg")).groupBy("model_arg")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("MSRP").alias("msrp")))
+
+
+def ensure_bucketed(store: SnapshotStore, table: str, df: DataFrame, source: str,
+                    rows_per_bucket: int = ROWS_PER_FILE) -> Snapshot:
+    """The version of ``table`` made from ``source``; written in buckets of the id if it is not there yet.
+
+    The number of buckets follows the number of rows. Ids are unique, so buckets are
+    about equally large.
+    """
+    found = store.find(table, source)
+    if found:
+        return found
+    buckets = Buckets(ID, max(1, -(-df.count() // rows_per_bucket)))
+    return store.write(df.repartition(buckets.number, ID), table, source, buckets=buckets)
+
+
+def merge_bucketed(store: SnapshotStore, base: Snapshot, winners: DataFrame, source: str) -> Snapshot:
+    """Apply ``winners`` to the bucketed version ``base`` and write the next one in the same buckets.
+
+    Only the winners are shuffled, to the buckets of their ids, however many they are.
+    """
+    merged = apply_winners(store.read_snapshot(base), winners, max_broadcast_rows=-1)
+    return store.write(merged, base.table, source, buckets=Buckets(**store.meta(base)["buckets"]))

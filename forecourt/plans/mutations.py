@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import aggregates, layouts, mutations, standards
+from forecourt.operators import aggregates, layouts, mutations, standards, upkeep
 from forecourt.plans.sqltext import NINE, SKEWED_CTE, merged_sql
-from forecourt.session import run_dir
+from forecourt.session import run_dir, shared_dir
 from forecourt.sources.snapshots import Snapshot, SnapshotStore, source_id
 from forecourt.sources.tables import (INVENTORY_SCHEMA, read_changes, read_colors, read_inventory,
                                       table_path)
@@ -88,6 +88,27 @@ def merge_inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_INVENTORY_CHANGES_SQL = merged_sql()
 
+def maintain_inventory(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                       rows_per_bucket: int = upkeep.ROWS_PER_FILE) -> DataFrame:
+    """The vehicle table kept in buckets of its id, with the change feed merged in.
+
+    The table lives in ``store_dir``, by default a fixed place in the shared folder. It
+    is dealt to buckets once; from then on a feed of any size is merged without
+    shuffling it, and a feed that was merged before is not merged again. Every state
+    stays readable.
+    """
+    store = SnapshotStore(spark, store_dir or f"{shared_dir(spark)}/forecourt/inventory")
+    vehicles, changes = read_inventory(spark, data_dir), read_changes(spark, data_dir)
+    stored = source_id(spark, vehicles)
+    merged = f"{stored}+{source_id(spark, changes)}"
+    base = upkeep.ensure_bucketed(store, "inventory_flat", vehicles, stored, rows_per_bucket)
+    snap = store.find("inventory_flat", merged) or upkeep.merge_bucketed(
+        store, base, mutations.winning_changes(mutations.valid_changes(changes)), merged)
+    return store.read_snapshot(snap)
+
+
+MAINTAIN_INVENTORY_SQL = merged_sql()
+
 AS_OF_DEFAULT = "2025-04-01 00:00:00"
 
 

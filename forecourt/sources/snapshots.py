@@ -5,6 +5,10 @@ version of a table under a store root, and only a version whose manifest is
 present counts as committed. Earlier versions stay readable. A manifest also
 records the source the version was derived from, which read copies use to
 refuse answering for a different snapshot than the one they were built from.
+
+A version can be kept in buckets of a key. Spark knows the buckets when it reads
+the version, so a join on the key shuffles the other side only, and its result
+can be written as the next version in the same buckets.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import hashlib
 import json
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,6 +41,14 @@ class Snapshot:
         return f"{self.table}@v{self.version}-{self.uid}"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows dealt to ``number`` buckets by a hash of ``key``."""
+
+    key: str
+    number: int
+
+
 def source_id(spark: SparkSession, df: DataFrame) -> str:
     """A stable identifier of the files a DataFrame reads."""
     prints = fs.file_fingerprint(spark, df.inputFiles())
@@ -66,6 +78,14 @@ class SnapshotStore:
         vs = self.versions(table)
         return self.snapshot(table, vs[-1]) if vs else None
 
+    def find(self, table: str, source: str) -> Snapshot | None:
+        """The latest committed version of ``table`` made from ``source``, if there is one."""
+        for version in reversed(self.versions(table)):
+            snap = self.snapshot(table, version)
+            if snap.source == source:
+                return snap
+        return None
+
     def snapshot(self, table: str, version: int) -> Snapshot:
         path = f"{self._table_dir(table)}/v{version:06d}"
         meta = json.loads(fs.read_text(self.spark, f"{path}/{MANIFEST}"))
@@ -73,12 +93,15 @@ class SnapshotStore:
 
     def write(self, df: DataFrame, table: str, source: str,
               partition_by: list[str] | None = None,
-              extra: dict | None = None, options: dict | None = None) -> Snapshot:
+              extra: dict | None = None, options: dict | None = None,
+              buckets: Buckets | None = None) -> Snapshot:
         """Write ``df`` as the next version of ``table`` and commit it.
 
         The data is written with Spark's commit protocol first; the manifest
         is written last, so a failed job leaves no committed version.
-        ``options`` are those of Spark's Parquet writer.
+        ``options`` are those of Spark's Parquet writer. With ``buckets``, every
+        task writes a file for each bucket that it has rows of, so ``df`` should
+        be partitioned by the bucket key already.
         """
         vs = fs.list_dirs(self.spark, self._table_dir(table))
         taken = [int(n[1:]) for n in vs if n.startswith("v") and n[1:].isdigit()]
@@ -87,9 +110,17 @@ class SnapshotStore:
         writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
         meta = {"table": table, "version": version, "source": source, "uid": uuid.uuid4().hex,
                 "schema": df.schema.json(), "written_at": time.time()}
+        if buckets:
+            # Spark writes buckets through its catalog only; the files stay when the entry goes.
+            name = f"snapshot_{meta['uid']}"
+            (writer.bucketBy(buckets.number, buckets.key).sortBy(buckets.key)
+             .option("path", path).saveAsTable(name, format="parquet"))
+            self.spark.sql(f"DROP TABLE {name}")
+            meta["buckets"] = asdict(buckets)
+        else:
+            writer.parquet(path)
         meta.update(extra or {})
         fs.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(meta))
         return Snapshot(table, version, path, source, meta["uid"])
@@ -129,4 +160,16 @@ class SnapshotStore:
         meta = json.loads(fs.read_text(self.spark, f"{snap.path}/{MANIFEST}"))
         if schema is None:
             schema = T.StructType.fromJson(json.loads(meta["schema"]))
+        if "buckets" in meta:
+            return self._read_buckets(snap, schema, Buckets(**meta["buckets"]))
         return self.spark.read.schema(schema).parquet(*meta.get("files", [meta.get("location", snap.path)]))
+
+    def _read_buckets(self, snap: Snapshot, schema: T.StructType, buckets: Buckets) -> DataFrame:
+        name = f"snapshot_{uuid.uuid4().hex}"
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        location = snap.path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{buckets.key}`) "
+                       f"SORTED BY (`{buckets.key}`) INTO {buckets.number} BUCKETS LOCATION '{location}'")
+        rows = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return rows

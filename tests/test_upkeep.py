@@ -17,6 +17,7 @@ from forecourt.sources.tables import COLOR_SCHEMA, INVENTORY_SCHEMA, NOTES_SCHEM
 from tests.conftest import assert_same, duck_for, rows_of
 
 CASES = [(copies.maintain_model_copy, copies.MAINTAIN_MODEL_COPY_SQL),
+         (mutations.maintain_inventory, mutations.MAINTAIN_INVENTORY_SQL),
          (mutations.standardise_inventory, mutations.STANDARDISE_INVENTORY_SQL),
          (notes.vehicle_listing, notes.VEHICLE_LISTING_SQL)]
 
@@ -73,6 +74,33 @@ def test_only_files_with_altered_rows_are_written_again(spark, tmp_path):
         ("m07", 1), ("m07", 2), ("new", 3)]
 
 
+def test_bucketed_table_is_merged_without_shuffling_it(spark, odd_dir, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    vehicles, winners = read_inventory(spark, odd_dir), winning_changes(valid_changes(read_changes(spark, odd_dir)))
+    n = vehicles.count()
+    old = upkeep.ensure_bucketed(store, "inventory", vehicles, "old", rows_per_bucket=n // 5)
+    assert upkeep.ensure_bucketed(store, "inventory", vehicles, "old") == old
+    table = store.read_snapshot(old)
+    assert rows_of(table) == rows_of(vehicles)
+    plan = apply_winners(table, winners, max_broadcast_rows=-1)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    new = upkeep.merge_bucketed(store, old, winners, "new")
+    assert rows_of(store.read_snapshot(new)) == rows_of(apply_winners(vehicles, winners))
+    assert rows_of(store.read_snapshot(old)) == rows_of(vehicles)
+    n_buckets = store.meta(old)["buckets"]["number"]
+    assert n_buckets in (5, 6) and len(store.read_snapshot(new).inputFiles()) == n_buckets
+    again = upkeep.merge_bucketed(store, new, winners, "again")
+    assert rows_of(store.read_snapshot(again)) == rows_of(store.read_snapshot(new))
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("snapshot_")]
+
+
+def test_later_run_reuses_the_merged_table(spark, odd_dir, tmp_path):
+    first = rows_of(mutations.maintain_inventory(spark, odd_dir, str(tmp_path)))
+    versions = SnapshotStore(spark, str(tmp_path)).versions("inventory_flat")
+    assert rows_of(mutations.maintain_inventory(spark, odd_dir, str(tmp_path))) == first
+    assert SnapshotStore(spark, str(tmp_path)).versions("inventory_flat") == versions == [0, 1]
+
+
 def vehicle(i, model=None, package=None, code=None):
     return i, None, model, package, code, None, None, None, None
 
