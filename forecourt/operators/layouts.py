@@ -6,6 +6,8 @@ A copy holds a few columns of a snapshot, laid out for one access path:
   groups for an equality lookup on that key), or
 * split into folders by one or more keys (a filter or a join on the key
   reads only matching folders, through static or dynamic partition pruning).
+  A key with many values is dealt to a fixed number of folders by its hash, so
+  the number of files does not grow with that of its values.
 
 Folder values are encoded with a leading ``v`` so that '' and NULL stay
 distinct (plain folder partitioning stores both as the default partition),
@@ -53,6 +55,11 @@ def encode_part(c: Column) -> Column:
     return F.concat(F.lit("v"), c.cast("string"))
 
 
+def encode_hashed(c: Column, folders: int) -> Column:
+    """Folder value of a key with many values: one of ``folders`` numbers; NULL stays NULL."""
+    return encode_part(F.pmod(F.when(c.isNotNull(), F.xxhash64(c)), F.lit(folders)))
+
+
 def encode_value(value) -> str | None:
     if value is None:
         return None
@@ -90,15 +97,20 @@ def write_ordered_copy(store: SnapshotStore, name: str, df: DataFrame, keys: lis
 
 
 def write_split_copy(store: SnapshotStore, name: str, df: DataFrame, keys: list[str],
-                     include: list[str], source: str, tie_breaker: str = "InventoryFlatID") -> CopyInfo:
+                     include: list[str], source: str, tie_breaker: str = "InventoryFlatID",
+                     hashed: dict[str, int] | None = None) -> CopyInfo:
     """A copy of ``keys + include`` split into folders by ``keys``.
 
+    ``hashed`` names keys with many values, each with the number of folders to deal them to.
+
     Rows are range-partitioned on the folder values plus the unique
     ``tie_breaker`` before writing, so each task writes few folders and a hot
     value is written by several tasks in parallel.
     """
     cols = list(dict.fromkeys([tie_breaker, *keys, *include]))
-    parts = [encode_part(F.col(k)).alias(part_column(k)) for k in keys]
+    hashed = hashed or {}
+    parts = [(encode_hashed(F.col(k), hashed[k]) if k in hashed else encode_part(F.col(k))).alias(part_column(k))
+             for k in keys]
     order = [*[part_column(k) for k in keys], tie_breaker]
     laid_out = (df.select(*cols, *parts).repartitionByRange(*order)
                 .sortWithinPartitions(*order))

@@ -21,6 +21,10 @@ from forecourt.sources.snapshots import Snapshot, SnapshotStore, source_id
 from forecourt.sources.tables import INVENTORY_SCHEMA, read_calls, read_changes, read_colors, read_inventory
 
 
+# Folders per model that the colour codes are dealt to.
+COLOR_FOLDERS = 8
+
+
 def copy_by_model(spark: SparkSession, data_dir: str, model: str | None = "RAV4") -> DataFrame:
     """A model-ordered copy of model and prices, answering the equality lookup.
 
@@ -58,18 +62,17 @@ COPY_BY_UPPER_MODEL_SQL = FILTER_UPPER_SQL
 
 
 def _answer_join_from_split_copy(copy_rows: DataFrame, colors: DataFrame, model: str | None,
-                                 color: str | None, split_on_color: bool) -> DataFrame:
+                                 color: str | None, color_folders: int | None = None) -> DataFrame:
     m, c = bind_text(model), bind_text(color)
     facts = copy_rows.where(layouts.part_equals("ModelName", m) & P.model_equals("ModelName", m))
     dim = colors.where(P.model_equals("ColorName", c)).select("ColorCode", "ColorName")
-    if split_on_color:
-        # Joining on the colour folder column lets dynamic partition pruning
+    keys = ["ColorCode"]
+    if color_folders:
+        # Joining on the colour folder column too lets dynamic partition pruning
         # read only the folders of colour codes that survive the filter.
-        dim = dim.withColumn("_code_part", layouts.encode_part(F.col("ColorCode")))
-        joined = facts.join(bounded_broadcast(dim),
-                            F.col(layouts.part_column("ColorCode")) == F.col("_code_part"), "inner")
-    else:
-        joined = facts.join(bounded_broadcast(dim), "ColorCode", "inner")
+        keys.append(layouts.part_column("ColorCode"))
+        dim = dim.withColumn(keys[1], layouts.encode_hashed(F.col("ColorCode"), color_folders))
+    joined = facts.join(bounded_broadcast(dim), keys, "inner")
     return joined.select(facts["ModelName"], dim["ColorName"])
 
 
@@ -80,7 +83,7 @@ def copy_with_join_column(spark: SparkSession, data_dir: str, model: str | None
     copy = layouts.write_split_copy(store, "by_model_with_color", store.read_snapshot(base, INVENTORY_SCHEMA),
                                     ["ModelName"], ["ColorCode"], base.snapshot_id)
     rows = layouts.read_copy(store, copy, base.snapshot_id)
-    return _answer_join_from_split_copy(rows, read_colors(spark, data_dir), model, color, False)
+    return _answer_join_from_split_copy(rows, read_colors(spark, data_dir), model, color)
 
 
 COPY_WITH_JOIN_COLUMN_SQL = JOIN_MODEL_COLOR_SQL
@@ -88,12 +91,13 @@ COPY_WITH_JOIN_COLUMN_SQL = JOIN_MODEL_COLOR_SQL
 
 def copy_composite(spark: SparkSession, data_dir: str, model: str | None = "RAV4",
                    color: str | None = "Super White") -> DataFrame:
-    """A copy split by model and colour code, reading only matching folders."""
+    """A copy split by model and by groups of colour codes, reading only matching folders."""
     store, base = base_store(spark, data_dir, "copy_composite")
     copy = layouts.write_split_copy(store, "by_model_color", store.read_snapshot(base, INVENTORY_SCHEMA),
-                                    ["ModelName", "ColorCode"], [], base.snapshot_id)
+                                    ["ModelName", "ColorCode"], [], base.snapshot_id,
+                                    hashed={"ColorCode": COLOR_FOLDERS})
     rows = layouts.read_copy(store, copy, base.snapshot_id)
-    return _answer_join_from_split_copy(rows, read_colors(spark, data_dir), model, color, True)
+    return _answer_join_from_split_copy(rows, read_colors(spark, data_dir), model, color, COLOR_FOLDERS)
 
 
 COPY_COMPOSITE_SQL = JOIN_MODEL_COLOR_SQL

@@ -141,6 +141,18 @@ def test_composite_copy_prunes_folders(spark, sf01):
     assert "dynamicpruning" in plan.lower()
 
 
+def test_folders_do_not_grow_with_the_values_of_a_hashed_key(spark):
+    df = spark.range(2000).selectExpr("id as InventoryFlatID", "format_string('m%s', id % 2) as ModelName",
+                                      "if(id % 100 = 0, null, if(id % 100 = 1, '', string(id % 500))) as ColorCode")
+    store = SnapshotStore(spark, run_dir(spark, "hashed-test"))
+    copy = layouts.write_split_copy(store, "m", df, ["ModelName", "ColorCode"], [], "probe", hashed={"ColorCode": 4})
+    back = layouts.read_copy(store, copy)
+    folders = [layouts.part_column("ModelName"), layouts.part_column("ColorCode")]
+    assert back.select(folders).distinct().count() <= 2 * (4 + 1)
+    assert rows_of(back.select(df.columns)) == rows_of(df)
+    assert back.where(F.col(folders[1]).isNull() != F.col("ColorCode").isNull()).count() == 0
+
+
 def test_merge_paths_agree(spark, sf01, duck):
     from forecourt.operators import mutations as ops
     from forecourt.sources.tables import read_changes
