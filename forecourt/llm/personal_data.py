@@ -29,11 +29,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_NUMBER = re.compile(r"(?<![0-9A-Za-z.+-])\(?[0-9][0-9\x20().-]{5,24}[0-9](?![0-9A-Za-z])")
+# Groupings of national phone numbers and of social security numbers.
+_PERSONAL_SHAPE = r"(?:\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})"
+_PERSONAL_SHAPES = re.compile(_PERSONAL_SHAPE)
+# A number of such a shape stands for itself, also beside another one.
+_NUMBER = re.compile(rf"(?<![0-9A-Za-z.+-])(?:{_PERSONAL_SHAPE}(?![0-9A-Za-z]|[.-][0-9])"
+                     r"|\(?[0-9][0-9\x20().-]{5,24}[0-9](?![0-9A-Za-z]))")
 _DISGUISED = re.compile(r"[A-Za-z0-9._-]{1,64}\x20?[(\[](?:at|AT)[)\]]\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[(\[](?:dot|DOT)[)\]])\x20?[A-Za-z]{2,})+")
 
-# Groupings of national phone numbers and of social security numbers.
-_PERSONAL_SHAPES = re.compile(r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
 # First digits of payment cards by issuer, and area codes of free numbers, which name no person.
 _CARD_RANGES = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
 _FREE_NUMBERS = ("800", "833", "844", "855", "866", "877", "888")

@@ -352,6 +352,17 @@ def test_personal_data_patterns(spark, no_documents):
     assert personal_data.find_personal_data(no_documents).count() == 0
 
 
+def test_neighbouring_numbers_are_candidates_of_their_own():
+    # Made-up phone numbers.
+    def spans(text):
+        return [text[c[0]:c[1]] for c in personal_data.candidates(text, [])]
+
+    assert spans("202-555-0100 202-555-0101") == ["202-555-0100", "202-555-0101"]
+    assert spans("call (202) 555-0100 (202) 555-0101 (202) 555-0102.") == [
+        "(202) 555-0100", "(202) 555-0101", "(202) 555-0102"]
+    assert spans("202-555-0100-77 or 12345678") == ["202-555-0100-77", "12345678"]
+
+
 def test_reliable_labelers_outweigh_others():
     counts = {2 + 3 * 2 + 9 * 2: 500, 1 + 3 * 1 + 9 * 1: 500, 2 + 3 * 2 + 9 * 1: 60, 1 + 3 * 1 + 9 * 2: 60}
     truth = personal_data.estimate(counts)
