@@ -164,24 +164,27 @@ def diff_against_winners(base: DataFrame, winners: DataFrame,
 
     Only vehicles with a winning change can differ, so the diff needs the
     base rows of those vehicles alone: with broadcastable winners the base is
-    scanned without a shuffle. A vehicle whose winner restates its stored
-    values is not changed.
+    scanned without a shuffle. Otherwise one join finds the stored row of each
+    winner, or that there is none. (A second join of the bare ids would pack
+    very many of them into one task, as they take so few bytes.) A vehicle
+    whose winner restates its stored values is not changed.
     """
     winners = materialize(winners)
     image_same = F.lit(True)
     for c in IMAGE_COLUMNS:
         image_same = image_same & F.col(f"b.{c}").eqNullSafe(F.col(f"w.{c}"))
-    status = (F.when(F.col("w.ChangeType") == F.lit("D"), F.lit("removed"))
-              .when(~image_same, F.lit("changed")))
-    if fits_broadcast(winners, max_broadcast_rows):
-        held = base.alias("b").join(F.broadcast(winners).alias("w"),
-                                    F.col(f"b.{ID}") == F.col(f"w.{ID}"), "inner")
-        new = winners.join(_held_ids(base, winners), ID, "left_anti")
-    else:
-        held = base.alias("b").join(winners.alias("w"), F.col(f"b.{ID}") == F.col(f"w.{ID}"), "inner")
-        new = winners.join(base.select(ID), ID, "left_anti")
+    deleted, stored = F.col("w.ChangeType") == F.lit("D"), F.col(f"b.{ID}").isNotNull()
+    same_id = F.col(f"b.{ID}") == F.col(f"w.{ID}")
+    status = (F.when(deleted & stored, F.lit("removed"))
+              .when(~deleted & ~stored, F.lit("added"))
+              .when(~deleted & ~image_same, F.lit("changed")))
+    if not fits_broadcast(winners, max_broadcast_rows):
+        joined = winners.alias("w").join(base.alias("b"), same_id, "left")
+        return joined.select(F.col(f"w.{ID}").alias(ID), status.alias("change")).where(F.col("change").isNotNull())
+    held = base.alias("b").join(F.broadcast(winners).alias("w"), same_id, "inner")
     changed = (held.select(F.col(f"b.{ID}").alias(ID), status.alias("change"))
                .where(F.col("change").isNotNull()))
+    new = winners.join(_held_ids(base, winners), ID, "left_anti")
     added = new.where(F.col("ChangeType") != F.lit("D")).select(ID, F.lit("added").alias("change"))
     return changed.unionByName(added)
 

@@ -176,6 +176,15 @@ def test_diff_paths_agree(spark, sf01, duck):
                 mutations.DIFF_SNAPSHOTS_SQL)
 
 
+def test_large_diff_shuffles_vehicles_once(spark, sf01):
+    from forecourt.operators import mutations as ops
+    from forecourt.sources.tables import read_changes
+    winners = ops.winning_changes(ops.valid_changes(read_changes(spark, sf01)))
+    diff = ops.diff_against_winners(read_inventory(spark, sf01), winners, max_broadcast_rows=0)
+    plan = diff._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_ordered_copy_skips_row_groups(spark, sf01):
     df = copies.copy_by_upper_model(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
