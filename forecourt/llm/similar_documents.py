@@ -30,10 +30,8 @@ from forecourt.operators.lineage import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-# One document in this many is used to estimate how common shingles are. The
-# estimate only shapes the orders; any order finds all links.
-SAMPLED = 8
-# Most shingles whose counts shape the orders; all others come first, as if unique.
+# About how many shingles, the most common ones, have counts that shape the orders. All others
+# come first, as if unique. Any order finds all links; a good one compares fewer pairs.
 FREQUENT_SHINGLES = 500_000
 # Part of its prefix that a document must share with another to be compared with it at once.
 # It only decides which links are found first, not which are found.
@@ -123,7 +121,7 @@ def _survey(documents: DataFrame) -> DataFrame:
 
 
 def frequent_shingles(documents: DataFrame, most: int = FREQUENT_SHINGLES) -> Frequencies:
-    """The ``most`` common shingles of a sample of the documents."""
+    """About ``most`` shingles that the most documents hold, counted over all documents."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,12 +129,21 @@ def frequent_shingles(documents: DataFrame, most: int = FREQUENT_SHINGLES) -> Fr
                 sets = list(shingle_sets(run.column(0)))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["shingle"])
 
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
-    rows = (sample.mapInArrow(split, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
-            .where("n > 1").orderBy(F.desc("n"), "shingle").limit(most).toArrow())
+    repeated = materialize(
+        documents.select("text").mapInArrow(split, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+        .where("n > 1").select("shingle", F.floor(F.log2("n")).alias("class")))
+    chosen, room = F.lit(False), most
+    for power, held in repeated.groupBy("class").count().orderBy(F.desc("class")).collect():
+        # Shingles are hashes, spread evenly over all integers, so a bound cuts off the part that fits.
+        bound = min(int((room / held - 0.5) * 2**64), 2**63 - 1)
+        chosen |= (F.col("class") == power) & (F.col("shingle") <= bound)
+        room -= held
+        if room <= 0:
+            break
+    rows = repeated.where(chosen).toArrow()
     shingles = rows.column(0).to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return Frequencies(shingles[order], np.log2(rows.column(1).to_numpy()[order]).astype(np.uint64))
+    return Frequencies(shingles[order], rows.column(1).to_numpy()[order].astype(np.uint64))
 
 
 def _sets(documents: DataFrame, frequencies: Frequencies, percent: int, whole: bool) -> DataFrame:

@@ -205,6 +205,13 @@ def test_similar_groups_match_all_pairs(documents, rows, no_documents):
     assert similar_documents.similar_groups(no_documents).count() == 0
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    texts = ["one two three four five"] * 9 + ["six seven eight nine ten"] * 4 + ["a b c d e", "f g h i j"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(similar_documents.frequent_shingles(documents).classes) == [2, 3]
+    assert list(similar_documents.frequent_shingles(documents, most=1).classes) == [3]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
