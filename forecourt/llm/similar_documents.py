@@ -199,20 +199,30 @@ def _pairs_across(met: DataFrame, groups: DataFrame, sizes: DataFrame, documents
         rest = F.greatest(*[F.ceil(percent * F.col(n) / 100) - 1 for n in ("n_a", "n_b")])
         return common + rest >= F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
 
-    apart = ((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
+    apart = ((F.col("component_a") != F.col("component_b"))
              & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+    ordered = F.col("doc_id_a") < F.col("doc_id_b")
     a, b = sides(rows.where("not crowded").drop("crowded").join(crowded, "doc_id", "left"))
-    few = (a.join(b, "shingle").where(apart).groupBy("doc_id_a", "doc_id_b", "n_a", "n_b")
+    few = (a.join(b, "shingle").where(apart & ordered).groupBy("doc_id_a", "doc_id_b", "n_a", "n_b")
            .agg((F.count("*") + F.least(F.coalesce(F.first("n_crowded_a"), F.lit(0)),
                                         F.coalesce(F.first("n_crowded_b"), F.lit(0)))).alias("common"))
            .where(enough(F.col("common"))))
     # Where many documents meet, rows bring their whole prefix, and only pairs that pass leave the join, once each.
-    prefixes = _sets(documents.join(bounded_broadcast(crowded.select("doc_id")), "doc_id"), frequencies, percent,
-                     whole=False)
-    a, b = sides(rows.where("crowded").drop("crowded").join(prefixes, "doc_id"))
+    # Most of them are often in one group already. These need no comparison with each other, so one side is the rest.
+    prefixes = materialize(_sets(documents.join(bounded_broadcast(crowded.select("doc_id")), "doc_id"), frequencies,
+                                 percent, whole=False))
+    meeting = rows.where("crowded").drop("crowded")
+    largest = (meeting.groupBy("shingle", "component").count().groupBy("shingle")
+               .agg(F.max(F.struct("count", "component")).alias("most"))
+               .select("shingle", F.col("most.component").alias("largest")))
+    meeting = materialize(meeting.join(largest, "shingle").withColumn("rest", F.col("component") != F.col("largest"))
+                          .drop("largest"))
+    (a, _), (_, b) = sides(meeting.where("rest").join(prefixes, "doc_id")), sides(meeting.join(prefixes, "doc_id"))
     shared = F.array_intersect("prefix_a", "prefix_b")
-    many = a.join(b, (a.shingle == b.shingle) & apart & enough(F.size(shared)) & (F.array_min(shared) == a.shingle))
-    pairs = few.select("doc_id_a", "doc_id_b").union(many.select("doc_id_a", "doc_id_b"))
+    many = (a.join(b, (a.shingle == b.shingle) & (~F.col("rest_b") | ordered) & apart & enough(F.size(shared))
+                   & (F.array_min(shared) == a.shingle))
+            .select(F.least("doc_id_a", "doc_id_b"), F.greatest("doc_id_a", "doc_id_b")))
+    pairs = few.select("doc_id_a", "doc_id_b").union(many)
     return pairs.distinct().toDF("a", "b")
 
 

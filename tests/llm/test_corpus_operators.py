@@ -212,6 +212,36 @@ def test_common_shingles_are_counted_over_all_documents(spark):
     assert list(similar_documents.frequent_shingles(documents, most=1).classes) == [3]
 
 
+def test_crowds_of_similar_documents_are_not_compared_with_themselves(spark, monkeypatch):
+    # Twelve near copies and two pairs of others, all with one line in common.
+    line = "this line stands in every one of them"
+    texts = [f"{line} " + " ".join(f"w{i}" for i in range(60)) + f" end{k}" for k in range(12)]
+    texts += [f"{line} {word} {word}{k}" for k in range(2) for word in ("red", "blue")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = dict.fromkeys(range(12), 0) | {12: 12, 13: 13, 14: 14, 15: 15}
+    for k in range(12, 16):
+        for other in range(12, k):
+            a, b = ({tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (texts[k].split(), texts[other].split()))
+            if 100 * len(a & b) >= 75 * len(a | b):
+                expected[k] = min(expected[k], expected[other])
+    written = []
+
+    def noted(df, run=similar_documents.materialize):
+        written.append(run(df))
+        return written[-1]
+
+    monkeypatch.setattr(similar_documents, "materialize", noted)
+    monkeypatch.setattr(similar_documents, "CROWD", 2)
+    # No links before the crowds are compared, then all that a first comparison finds.
+    for share in (100, similar_documents.FIRST_SHARE):
+        monkeypatch.setattr(similar_documents, "FIRST_SHARE", share)
+        got = similar_documents.similar_groups(documents).collect()
+        assert {r.doc_id: r.component_id for r in got} == expected
+    crowds = [df for df in written if "rest" in df.columns]
+    assert len(crowds) == 2
+    assert all(r.rest == (r.component != 0) for r in crowds[1].collect() if r.doc_id < 12)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
