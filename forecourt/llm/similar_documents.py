op8_similarity: count shingles without gathering them before the shuffle

Symptom: op8_similarity spilled 701 MB to disk over 0.51 GB of documents, and one task held 488 MB.
Evidence: the spill was all in the stage that splits texts into shingles; it gathered them in a hash map before the shuffle, though nearly all are unique (111 million rows left the stage, of which 6.9 million shingles come more than once).
Fix: shingles are counted in short runs of texts, shuffled, and added up only behind the shuffle, in partitions half as large as usual.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1008 -> 861 s, shuffle 2.49 -> 2.62 GB, spill 2.04 -> 0.00 GB, read 4.58 -> 4.59 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 708 -> 640 MB; at 6 GB of input CPU 13459 -> 12206 s, shuffle 37.16 -> 38.93 GB, spill 21.34 -> 14.26 GB, read 46.64 -> 46.66 GB, longest task 224 -> 210 s, peak JVM execution memory of a task 1031 -> 864 MB; with hot keys, at 0.6 GB of input CPU 1311 -> 1461 s, shuffle 0.81 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.40 GB, longest task 103 -> 127 s, peak JVM execution memory of a task 305 -> 204 MB.

@@ -120,18 +120,31 @@ def _survey(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, hash long")
 
 
-def frequent_shingles(documents: DataFrame, most: int = FREQUENT_SHINGLES) -> Frequencies:
-    """About ``most`` shingles that the most documents hold, counted over all documents."""
+def shingle_counts(documents: DataFrame) -> DataFrame:
+    """In how many documents every shingle is: (shingle, n).
+
+    Nearly all shingles are unique, so a task that merged its own before the
+    shuffle would hold them all for little gain. They are counted in short runs
+    of texts instead, which is enough to keep common ones from crowding one task.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in slices(batch, 0):
-                sets = list(shingle_sets(run.column(0)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["shingle"])
+                shingles, n = np.unique(np.concatenate(list(shingle_sets(run.column(0)))), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
+    # Behind the shuffle Spark aggregates in two steps that hold a partition's shingles at once, so partitions are half
+    # as large as usual.
+    partitions = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (documents.select("text").mapInArrow(split, "shingle long, n long").repartition(partitions, "shingle")
+            .groupBy("shingle").agg(F.sum("n").alias("n")))
+
+
+def frequent_shingles(documents: DataFrame, most: int = FREQUENT_SHINGLES) -> Frequencies:
+    """About ``most`` shingles that the most documents hold, counted over all documents."""
     repeated = materialize(
-        documents.select("text").mapInArrow(split, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
-        .where("n > 1").select("shingle", F.floor(F.log2("n")).alias("class")))
+        shingle_counts(documents).where("n > 1").select("shingle", F.floor(F.log2("n")).alias("class")))
     chosen, room = F.lit(False), most
     for power, held in repeated.groupBy("class").count().orderBy(F.desc("class")).collect():
         # Shingles are hashes, spread evenly over all integers, so a bound cuts off the part that fits.

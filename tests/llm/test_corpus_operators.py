@@ -212,6 +212,17 @@ def test_common_shingles_are_counted_over_all_documents(spark):
     assert list(similar_documents.frequent_shingles(documents, most=1).classes) == [3]
 
 
+def test_shingles_are_not_gathered_before_their_shuffle(spark):
+    texts = ["one two three four five"] * 3 + ["one two three four five six", "two", None, ""]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    counts = similar_documents.shingle_counts(documents)
+    assert sorted(row.n for row in counts.collect()) == [1, 1, 4]
+    behind, _, before = counts._jdf.queryExecution().sparkPlan().toString().partition("Exchange")
+    assert "HashAggregate" in behind
+    assert "MapInArrow" in before
+    assert "Aggregate" not in before
+
+
 def test_crowds_of_similar_documents_are_not_compared_with_themselves(spark, monkeypatch):
     # Twelve near copies and two pairs of others, all with one line in common.
     line = "this line stands in every one of them"
