@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import WIDE_BROADCAST_ROW_LIMIT, bounded_broadcast
+from forecourt.operators.joins import bounded_broadcast
 from forecourt.operators.lineage import materialize
 
 WINDOW = 10
@@ -25,6 +25,8 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_WORDS = 2_000_000
 # Posted behind the last word of each document, so the index knows every length.
 END = " "
+# Whether joined tables must be shuffled by all columns of the join. If not, they may also be by document alone.
+ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -177,34 +179,47 @@ def near_matches(index: Index, within: int = 2 * WINDOW, rarest: int = 3, size:
     window lost two of its rarest terms. Returns (doc_id, item_id, start) with the first word
     from which all ``rarest`` different terms of some window of ``size`` words
     stand in at most ``within`` words. The posting lists are met from the rarest
-    on, and only near the places found so far.
+    on, and only near the places found so far. They are shuffled once, by
+    document, and all meet there.
     """
     windows = materialize(_rare_terms(index, size, rarest))
-
-    def postings(rank: int) -> DataFrame:
-        terms = windows.select(F.get("terms", F.lit(rank)).alias("term")).where("term is not null").distinct()
-        return index.postings.join(F.broadcast(terms), "term")
-
     first = windows.withColumn("term", F.get("terms", F.lit(0)))
-    reach = (index.postings.join(bounded_broadcast(first), "term")
+    alone = (index.postings.join(bounded_broadcast(first.where(F.size("terms") == 1)), "term")
+             .select("doc_id", "item", F.col("place").alias("low")))
+
+    several = first.where(F.size("terms") > 1)
+    needed = several.select(F.explode("terms").alias("term")).distinct()
+    # A task sorts its lists for every rank, with what they are to meet, so partitions are that much smaller than usual.
+    partitions = 2 * rarest * int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Places are joined by stretches of ``within`` words, so a frequent word meets only its surroundings. The joins ask
+    # for stretches that are not null; asked here, all ranks read the same lists and Spark shuffles them once.
+    stretch = F.floor(F.col("place") / within)
+    postings = (index.postings.where(F.col("doc_id").isNotNull() & stretch.isNotNull())
+                .join(bounded_broadcast(needed), "term")
+                .select("doc_id", "term", "place").repartition(partitions, "doc_id"))
+    reach = (postings.join(bounded_broadcast(several), "term")
              .select("doc_id", "item", "terms", F.col("place").alias("low"), F.col("place").alias("high")))
-    found = reach.where(F.size("terms") == 1)
     for rank in range(1, rarest):
-        # Places are joined by stretches of ``within`` words, so a frequent word meets only its surroundings.
         stretches = F.sequence(F.floor((F.col("high") - within + 1) / within),
                                F.floor((F.col("low") + within - 1) / within))
-        wanted = (reach.where(F.size("terms") > rank).withColumn("term", F.get("terms", F.lit(rank)))
+        # A window with fewer terms meets its first one again, which is always near.
+        wanted = ((reach.distinct() if rank > 1 else reach)
+                  .withColumn("term", F.coalesce(F.get("terms", F.lit(rank)), F.get("terms", F.lit(0))))
                   .withColumn("stretch", F.explode(stretches)))
-        if rank > 1:
-            wanted = bounded_broadcast(wanted, WIDE_BROADCAST_ROW_LIMIT)
-        reach = materialize(
-            postings(rank).withColumn("stretch", F.floor(F.col("place") / within))
-            .join(wanted, ["doc_id", "term", "stretch"])
-            .select("doc_id", "item", "terms", F.least("low", "place").alias("low"),
-                    F.greatest("high", "place").alias("high"))
-            .where(F.col("high") - F.col("low") < within).distinct())
-        found = found.union(reach.where(F.size("terms") == rank + 1))
-    return (found.groupBy("doc_id", "item").agg(F.min("low").alias("start"))
+        reach = (postings.withColumn("stretch", stretch)
+                 .join(wanted, ["doc_id", "term", "stretch"])
+                 .select("doc_id", "item", "terms", F.least("low", "place").alias("low"),
+                         F.greatest("high", "place").alias("high"))
+                 .where(F.col("high") - F.col("low") < within))
+    spark = reach.sparkSession
+    before = spark.conf.get(ALL_KEYS)
+    spark.conf.set(ALL_KEYS, "false")
+    try:
+        together = materialize(reach.select("doc_id", "item", "low"))
+    finally:
+        spark.conf.set(ALL_KEYS, before)
+    return (alone.union(together)
+            .groupBy("doc_id", "item").agg(F.min("low").alias("start"))
             .join(bounded_broadcast(index.items.select("item", "item_id")), "item")
             .select("doc_id", "item_id", "start"))
 

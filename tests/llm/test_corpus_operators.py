@@ -137,6 +137,39 @@ def test_near_matches_ignore_word_order(spark):
     assert [tuple(row) for row in found] == [(1, 7, 0)]
 
 
+def test_posting_lists_are_shuffled_once_for_near_matches(spark, monkeypatch):
+    documents = spark.createDataFrame(
+        [(1, "red green blue"), (2, "red x green"), (2, "y blue"), (3, "red " + "z " * 30 + "green blue"),
+         (None, "red green blue"), (None, "lone"), (4, "lone red green"), (4, None), (5, "")],
+        "doc_id long, text string")
+    items = spark.createDataFrame([("a", "blue red green"), ("b", "lone"), ("c", "green red green")],
+                                  "item_id string, text string")
+    plans = []
+
+    def noted(df, run=decontamination.materialize):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return run(df)
+
+    monkeypatch.setattr(decontamination, "materialize", noted)
+    # Without these, small tables are broadcast and a plan does not show yet what is shuffled once.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        index = decontamination.build_index(documents, items)
+        found = {tuple(row) for row in decontamination.near_matches(index).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # The rows of document 2 count as one text, and a document without an id has only matches of single words.
+    assert found == {(1, "a", 0), (2, "a", 0), (None, "b", 0), (4, "b", 0), (1, "c", 0), (2, "c", 0), (4, "c", 1)}
+    joins = [plan for plan in plans if "SortMergeJoin" in plan and "stretch" in plan]
+    assert len(joins) == 1
+    assert joins[0].count("ReusedExchange [doc_id") == 2
+    assert joins[0].count("- Exchange hashpartitioning(doc_id") == 1
+
+
 def test_edited_passages_are_near_matches(spark):
     rng = random.Random(6)
     passage = [f"w{i}" for i in range(50)]
